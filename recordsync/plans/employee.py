@@ -529,3 +529,248 @@ def employee_wide_extract_job(spark: SparkSession, root: str) -> DataFrame:
 def checked_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with a check that their keys are present and unique."""
     return assert_key(df, keys)
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# Plain SQL statements of what each job returns, over the source tables as
+# views under their own names (DuckDB dialect).  The tests compare every job
+# with its statement.  Run time in these statements: 2027-01-05 06:00:00.
+
+_PROFILE_SELECT = """
+    p.Party_ID AS partyId, p.Worker_ID AS workdayId, p.Guid AS guid,
+    p.Legal_First_Name AS firstName, p.Legal_Last_Name AS lastName,
+    p.Preferred_First_Name AS preferredFirstName, p.Preferred_Last_Name AS preferredLastName,
+    p.Email_Address_WorkEmail AS email, j.Management_Level_Descr AS managementLevel,
+    j.Department_ID AS costCenter, j.Sub_Line_Of_Service_1_Name AS constCenterLevel4,
+    j.Business_Unit_Descr_Short AS segment, j.Employee_Status_Descr AS employeeStatus,
+    j.Employee_Status AS employeeStatusCode, j.Business_Title AS businessTitle,
+    j.Employee_Type_Descr AS employeeType, j.Line_of_Service_Descr AS globalLOS,
+    j.Hire_Date AS hireDate, j.Job_Profile_Descr AS jobProfile, j.Job_Profile_Level_Descr AS jobLevel,
+    j.Job_Family_Descr AS jobFamily, j.Location_ID AS location,
+    j.WD_Position_Time_Type_ID AS positionTimeTypeId, j.WD_Coach_ID AS coachId,
+    j.Primary_HR_Manager_Supervisory AS hrManagerId, f.Job_Family_Group_ID AS jobFamilyGroup"""
+
+CANDIDATES_SQL = f"""
+SELECT {_PROFILE_SELECT}
+FROM worker_personal p
+JOIN employment_job j ON j.Worker_ID = p.Worker_ID
+LEFT JOIN job_family_group f ON f.Job_Profile_ID = j.Job_Profile_ID
+WHERE p.Party_ID IS NOT NULL AND j.Employee_Status IN ('A', 'L', 'P', 'S')"""
+
+_TIE_SQL = """workdayId DESC, businessTitle DESC NULLS LAST, guid ASC NULLS LAST,
+    firstName ASC NULLS LAST, lastName ASC NULLS LAST, preferredFirstName ASC NULLS LAST,
+    preferredLastName ASC NULLS LAST, email ASC NULLS LAST, managementLevel ASC NULLS LAST,
+    costCenter ASC NULLS LAST, constCenterLevel4 ASC NULLS LAST, segment ASC NULLS LAST,
+    employeeStatus ASC NULLS LAST, employeeStatusCode ASC NULLS LAST, employeeType ASC NULLS LAST,
+    globalLOS ASC NULLS LAST, jobProfile ASC NULLS LAST, jobLevel ASC NULLS LAST,
+    jobFamily ASC NULLS LAST, location ASC NULLS LAST, positionTimeTypeId ASC NULLS LAST,
+    coachId ASC NULLS LAST, hrManagerId ASC NULLS LAST, jobFamilyGroup ASC NULLS LAST"""
+
+RANKED_CANDIDATES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY partyId ORDER BY hireDate DESC NULLS LAST, {_TIE_SQL}) AS position
+FROM ({CANDIDATES_SQL}) c"""
+
+CURRENT_PROFILES_SQL = f"SELECT * EXCLUDE (position) FROM ({RANKED_CANDIDATES_SQL}) r WHERE position = 1"
+
+_CANDIDATE_COLS_SQL = ", ".join(CANDIDATE_COLUMNS)
+
+EMPLOYEE_CURRENT_SQL = f"""
+SELECT {_CANDIDATE_COLS_SQL},
+       coalesce(coachId = workdayId, false) AS isRelationshipLeader,
+       coalesce(hrManagerId = workdayId, false) AS isTalentConsultant
+FROM ({CURRENT_PROFILES_SQL}) c"""
+
+REFERENCE_COUNTS_SQL = """
+SELECT id, sum(coach) AS coach_rows, sum(hr) AS hr_rows FROM (
+    SELECT WD_Coach_ID AS id, 1 AS coach, 0 AS hr FROM employment_job
+    WHERE Worker_ID IS NOT NULL AND WD_Coach_ID IS NOT NULL
+    UNION ALL
+    SELECT Primary_HR_Manager_Supervisory, 0, 1 FROM employment_job
+    WHERE Worker_ID IS NOT NULL AND Primary_HR_Manager_Supervisory IS NOT NULL
+) r GROUP BY id"""
+
+EMPLOYEE_CURRENT_COUNT_FLAGS_SQL = f"""
+SELECT {", ".join("c." + n for n in CANDIDATE_COLUMNS)},
+       coalesce(k.coach_rows, 0) > 1 AS isRelationshipLeader,
+       coalesce(k.hr_rows, 0) > 1 AS isTalentConsultant
+FROM ({CURRENT_PROFILES_SQL}) c LEFT JOIN ({REFERENCE_COUNTS_SQL}) k ON k.id = c.workdayId"""
+
+DUPLICATE_JOB_ROWS_SQL = f"""
+SELECT partyId, CAST(position AS INTEGER) AS position, workdayId, hireDate, businessTitle, jobFamilyGroup
+FROM ({RANKED_CANDIDATES_SQL}) r WHERE position > 1"""
+
+HR_MANAGER_CASELOAD_SQL = f"""
+SELECT hrManagerId AS hr_manager_id, count(*) AS employees,
+       CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS share
+FROM ({CURRENT_PROFILES_SQL}) c WHERE hrManagerId IS NOT NULL GROUP BY hrManagerId"""
+
+HEADCOUNT_BY_SEGMENT_SQL = f"""
+SELECT segment, location, count(*) AS headcount
+FROM ({CURRENT_PROFILES_SQL}) c GROUP BY segment, location"""
+
+EMPLOYEE_ADDRESSES_SQL = f"""
+SELECT c.partyId, c.workdayId, a.address_type, a.addline1, a.city, a.state, a.postal_code, a.country
+FROM ({CURRENT_PROFILES_SQL}) c JOIN worker_address a ON a.emp_id = c.workdayId"""
+
+ROLE_REFERENCE_COUNTS_SQL = f"""
+SELECT p.Worker_ID, coalesce(k.coach_rows, 0) AS coach_rows, coalesce(k.hr_rows, 0) AS hr_rows
+FROM worker_personal p LEFT JOIN ({REFERENCE_COUNTS_SQL}) k ON k.id = p.Worker_ID"""
+
+SHARED_PARTY_IDS_SQL = """
+SELECT Party_ID AS partyId, count(*) AS workers, list_sort(list(Worker_ID)) AS worker_ids
+FROM worker_personal WHERE Party_ID IS NOT NULL GROUP BY Party_ID HAVING count(*) >= 2"""
+
+DISTINCT_PEOPLE_SQL = """
+SELECT Party_ID AS partyId, min(Worker_ID) AS workdayId
+FROM worker_personal WHERE Party_ID IS NOT NULL GROUP BY Party_ID"""
+
+_RUN_TEXT_SQL = "'2027-01-05 06:00:00.000000'"
+_RUN_TS_SQL = "TIMESTAMP '2027-01-05 06:00:00'"
+_NON_KEY = [c for c in PROFILE_COLUMNS if c != "partyId"]
+
+EMPLOYEE_SYNC_SQL = f"""
+WITH c AS ({EMPLOYEE_CURRENT_SQL}), s AS (SELECT * EXCLUDE (_id) FROM employee_snapshot)
+SELECT coalesce(c.partyId, s.partyId) AS partyId,
+       {", ".join(f"CASE WHEN c.partyId IS NOT NULL THEN c.{n} ELSE s.{n} END AS {n}" for n in _NON_KEY)},
+       CASE WHEN c.partyId IS NOT NULL THEN coalesce(s.createdDate, {_RUN_TEXT_SQL})
+            ELSE s.createdDate END AS createdDate,
+       {_RUN_TEXT_SQL} AS updatedDate,
+       c.partyId IS NULL AS isDeleted
+FROM c FULL OUTER JOIN s ON c.partyId = s.partyId"""
+
+EMPLOYEE_SYNC_SUMMARY_SQL = f"""
+WITH c AS (SELECT partyId FROM ({CURRENT_PROFILES_SQL}) x),
+     s AS (SELECT partyId, isDeleted FROM employee_snapshot),
+     j AS (SELECT CASE WHEN s.partyId IS NULL THEN 'new'
+                       WHEN c.partyId IS NOT NULL AND NOT s.isDeleted THEN 'kept'
+                       WHEN c.partyId IS NOT NULL THEN 'returned'
+                       WHEN NOT s.isDeleted THEN 'removed'
+                       ELSE 'still_removed' END AS category
+           FROM c FULL OUTER JOIN s ON c.partyId = s.partyId)
+SELECT k.category, count(j.category) AS people
+FROM (VALUES ('new'), ('kept'), ('returned'), ('removed'), ('still_removed')) k(category)
+LEFT JOIN j ON j.category = k.category GROUP BY k.category"""
+
+EMPLOYEE_LEAVERS_SQL = f"""
+SELECT s.partyId, s.workdayId, s.firstName, s.lastName, s.email, s.createdDate
+FROM employee_snapshot s
+WHERE NOT s.isDeleted
+  AND NOT EXISTS (SELECT 1 FROM ({CURRENT_PROFILES_SQL}) c WHERE c.partyId = s.partyId)"""
+
+EMPLOYEE_JOINERS_SQL = f"""
+SELECT c.partyId, c.workdayId, c.firstName, c.lastName, c.email, c.hireDate, c.segment
+FROM ({CURRENT_PROFILES_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM employee_snapshot s WHERE s.partyId = c.partyId)"""
+
+EMPLOYEE_CHANGED_FIELDS_SQL = f"""
+SELECT partyId, changed_columns FROM (
+    SELECT c.partyId,
+           list_filter([{", ".join(f"CASE WHEN c.{n} IS DISTINCT FROM s.{n} THEN '{n}' END" for n in sorted(_NON_KEY))}],
+                       lambda x: x IS NOT NULL) AS changed_columns
+    FROM ({EMPLOYEE_CURRENT_SQL}) c JOIN employee_snapshot s ON s.partyId = c.partyId
+) d WHERE len(changed_columns) > 0"""
+
+EMPLOYEE_UPSERT_SQL = f"""
+WITH n AS (
+    SELECT c.*, coalesce(s.createdDate, {_RUN_TEXT_SQL}) AS createdDate,
+           {_RUN_TEXT_SQL} AS updatedDate, false AS isDeleted
+    FROM ({EMPLOYEE_CURRENT_SQL}) c LEFT JOIN employee_snapshot s ON s.partyId = c.partyId)
+SELECT * FROM n
+UNION ALL
+SELECT * EXCLUDE (_id) FROM employee_snapshot s WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.partyId = s.partyId)"""
+
+_REFRESH_CURRENT_SQL = f"""
+SELECT * EXCLUDE (position) FROM (
+    SELECT *, row_number() OVER (PARTITION BY partyId ORDER BY hireDate DESC NULLS FIRST, {_TIE_SQL}) AS position
+    FROM ({CANDIDATES_SQL}) c) r
+WHERE position = 1"""
+
+EMPLOYEE_REFRESH_SQL = f"""
+WITH c AS ({_REFRESH_CURRENT_SQL})
+SELECT {", ".join("c." + n for n in CANDIDATE_COLUMNS)},
+       coalesce(c.coachId IN (SELECT workdayId FROM c), false) AS isRelationshipLeader,
+       coalesce(c.hrManagerId IN (SELECT workdayId FROM c), false) AS isTalentConsultant,
+       coalesce(CAST(s.createdDate AS TIMESTAMP), {_RUN_TS_SQL}) AS createdDate,
+       {_RUN_TS_SQL} AS updatedDate, false AS isDeleted
+FROM c LEFT JOIN employee_snapshot s ON s.partyId = c.partyId"""
+
+EARLIEST_HIRES_TOP5_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY hireDate ASC NULLS LAST, partyId ASC) AS INTEGER) AS position,
+       partyId, workdayId, hireDate
+FROM ({_REFRESH_CURRENT_SQL}) c
+ORDER BY hireDate ASC NULLS LAST, partyId ASC LIMIT 5"""
+
+_PAIRS_SQL = """
+SELECT p.*, j.* EXCLUDE (Worker_ID)
+FROM worker_personal p JOIN employment_job j ON j.Worker_ID = p.Worker_ID"""
+
+_FAN_OUT_SQL = """
+LEFT JOIN (SELECT Worker_ID FROM pairs) m ON m.Worker_ID = x.WD_Manager_ID
+LEFT JOIN (SELECT Worker_ID FROM pairs) c ON c.Worker_ID = x.WD_Coach_ID
+LEFT JOIN (SELECT Worker_ID FROM pairs) h ON h.Worker_ID = x.Primary_HR_Manager_Supervisory"""
+
+_DIRECTORY_SELECT_SQL = f"""
+x.Worker_ID AS Worker_Id, x.Party_ID AS Party_Id, x.Guid AS guid, x.Legal_First_Name,
+x.Preferred_First_Name, x.Legal_Last_Name, x.Preferred_Last_Name, x.Email_Address_WorkEmail,
+x.Management_Level_Descr, x.Business_Unit_Descr_Short, x.Employee_Status_Descr, x.Employee_Status,
+CASE WHEN coalesce(k.coach_rows, 0) > 1 THEN 'true' ELSE 'false' END AS isRelationshipLeader,
+CASE WHEN coalesce(k.hr_rows, 0) > 1 THEN 'true' ELSE 'false' END AS isTalentConsultant,
+x.Business_Title, x.Department_ID AS costCenter, x.Sub_Line_Of_Service_1_Name AS constCenterLevel4,
+x.Employee_Type_Descr AS employeeType, x.Line_of_Service_Descr AS globalLOS, x.Hire_Date AS hireDate,
+x.Job_Profile_Descr AS jobProfile, x.Job_Profile_Level_Descr AS jobLevel, x.Job_Family_Descr AS jobFamily,
+x.Location_ID, x.Location_Descr AS location, x.WD_Position_Time_Type_ID, '' AS timeInGrade,
+{_RUN_TS_SQL} AS updatedDate"""
+
+EMPLOYEE_DIRECTORY_SQL = f"""
+WITH pairs AS ({_PAIRS_SQL})
+SELECT {_DIRECTORY_SELECT_SQL}
+FROM pairs x {_FAN_OUT_SQL}
+LEFT JOIN ({REFERENCE_COUNTS_SQL}) k ON k.id = x.Worker_ID"""
+
+EMPLOYEE_DIRECTORY_BY_PARTY_SQL = f"""
+WITH pairs AS ({_PAIRS_SQL}),
+d AS (SELECT {_DIRECTORY_SELECT_SQL}
+      FROM pairs x LEFT JOIN ({REFERENCE_COUNTS_SQL}) k ON k.id = x.Worker_ID
+      WHERE x.Party_ID IS NOT NULL)
+SELECT * EXCLUDE (position) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Party_Id ORDER BY hireDate DESC NULLS LAST,
+        Worker_Id DESC, Business_Title DESC NULLS LAST, guid ASC NULLS LAST,
+        Legal_First_Name ASC NULLS LAST, Preferred_First_Name ASC NULLS LAST,
+        Legal_Last_Name ASC NULLS LAST, Preferred_Last_Name ASC NULLS LAST,
+        Email_Address_WorkEmail ASC NULLS LAST, Management_Level_Descr ASC NULLS LAST,
+        Business_Unit_Descr_Short ASC NULLS LAST, Employee_Status_Descr ASC NULLS LAST,
+        Employee_Status ASC NULLS LAST, isRelationshipLeader ASC NULLS LAST,
+        isTalentConsultant ASC NULLS LAST, costCenter ASC NULLS LAST, constCenterLevel4 ASC NULLS LAST,
+        employeeType ASC NULLS LAST, globalLOS ASC NULLS LAST, jobProfile ASC NULLS LAST,
+        jobLevel ASC NULLS LAST, jobFamily ASC NULLS LAST, Location_ID ASC NULLS LAST,
+        location ASC NULLS LAST, WD_Position_Time_Type_ID ASC NULLS LAST) AS position
+    FROM d) r
+WHERE position = 1"""
+
+RESOLVED_ROLES_SQL = f"""
+WITH pairs AS ({_PAIRS_SQL})
+SELECT x.Worker_ID AS Worker_Id, x.WD_Manager_ID, x.WD_Coach_ID, x.Primary_HR_Manager_Supervisory,
+       m.Party_ID AS manager_Party_Id, c.Party_ID AS coach_Party_Id, h.Party_ID AS hr_Party_Id
+FROM pairs x
+LEFT JOIN pairs m ON m.Worker_ID = x.WD_Manager_ID
+LEFT JOIN pairs c ON c.Worker_ID = x.WD_Coach_ID
+LEFT JOIN pairs h ON h.Worker_ID = x.Primary_HR_Manager_Supervisory"""
+
+EMPLOYEE_WIDE_EXTRACT_SQL = f"""
+WITH pairs AS ({_PAIRS_SQL})
+SELECT x.Worker_ID AS Worker_Id, x.Party_ID AS Party_Id, x.Guid, x.Legal_First_Name, x.Legal_Last_Name,
+       x.Preferred_First_Name, x.Preferred_Last_Name, x.PPID, x.Management_Level_ID,
+       x.Management_Level_Descr, x.Hire_Date, x.Rehire_Date, x.Business_Unit_Descr_Short,
+       x.Business_Title, x.Employee_Type_ID, x.Employee_Type_Descr, x.Job_Profile_ID,
+       x.Job_Profile_Descr, x.WD_Job_Profile_Level_ID, x.Job_Family_Descr, x.Job_Family_ID,
+       x.WD_Position_Time_Type_ID, x.Manager_Id, x.Global_Network_Id, x.Professional_Experience_Date,
+       x.Primary_HR_Manager_Supervisory, x.Location_ID, x.Global_Network_Descr,
+       x.Compensation_Grade_Profile_Descr, x.Compensation_Grade_Profile_Descr AS Cohort,
+       x.Sub_Line_Of_Service_1_Name AS Sub_line_of_service_1_name, x.Department_ID,
+       x.Sub_line_of_service_4, x.Sub_Line_Of_Service_4_Name, x.Sub_line_of_service_3,
+       x.Sub_line_of_service_3_Name, x.Sub_line_of_service_2, x.Sub_Line_Of_Service_2_Name,
+       x.Sub_line_of_service_1, x.Line_of_Service_Descr, x.Line_of_Service_ID, x.Location_Descr,
+       x.Country_Alpha_3_WorkAddr, x.Supervisory_Org, x.Supervisory_Org_Descr,
+       x.Global_Competency_Network_Descr
+FROM pairs x {_FAN_OUT_SQL}"""
