@@ -87,8 +87,13 @@ def scan_documents_projected(spark: SparkSession, source: str, schema: T.StructT
     return scan_documents(spark, source, schema, fmt).select(*fields)
 
 
-def sql_over_views(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
-    """Name DataFrames as temporary views and run SQL over them."""
+def sql_over_views(spark: SparkSession, text: str, args: dict | None = None,
+                   **frames: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and run SQL over them.
+
+    Values go in as named parameters (``:name`` in ``text``), never pasted
+    into the statement.
+    """
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, args=args)
