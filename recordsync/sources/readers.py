@@ -63,7 +63,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ";",
     pass over the files; production jobs should pass the schema.
     """
     reader = (spark.read.option("header", "true").option("sep", sep)
-              .option("encoding", "UTF-8").option("multiLine", "false"))
+              .option("encoding", "UTF-8").option("multiLine", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
