@@ -91,15 +91,16 @@ def cycle_labels(links: DataFrame) -> DataFrame:
     return state.select("node", F.col("m").alias("label"))
 
 
-def subtree_sizes(links: DataFrame) -> DataFrame:
+def subtree_sizes(links: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Per node of a forest, the number of nodes below it (``below``).
 
     ``links`` (``node, parent``) must be acyclic.  With S_k(m) the number of
     nodes 1..2^k links below m and a_k = f^(2^k):
     S_{k+1}(m) = S_k(m) + sum of S_k(y) over y with a_k(y) = m.  The sums are
     partial aggregates, so a manager with a huge team costs one row per task.
+    ``nodes`` lists every node when some have no link at all.
     """
-    nodes = graph_nodes(links)
+    nodes = graph_nodes(links) if nodes is None else nodes
     children = links.groupBy(F.col("parent").alias("_c")).agg(F.count(F.lit(1)).alias("_k"))
     state = _cut(nodes.join(links, "node", "left")
                  .join(children, F.col("node") == F.col("_c"), "left")
@@ -134,7 +135,7 @@ def reporting_structure(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     cycles = labels.join(lengths, "label").select("node", "label", "cycle_length")
     cut_at = labels.where(F.col("node") == F.col("label")).select("node")
     forest = links.join(cut_at, "node", "left_anti")
-    below = subtree_sizes(forest)
+    below = subtree_sizes(forest, graph_nodes(links))
     label_below = below.select(F.col("node").alias("label"), F.col("below").alias("_lb"))
     on_cycle = cycles.join(label_below, "label").select("node", F.col("_lb").alias("_cycle_total"))
     totals = below.join(on_cycle, "node", "left").select(
