@@ -87,6 +87,10 @@ class SummaryTable:
         return int(found.group(1)) if found else -1
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current version.  The table is refreshed first: a batch
+        publishes from the stream's own session, whose catalog change the
+        caller's cached relation has not seen yet."""
+        spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
     def publish(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
