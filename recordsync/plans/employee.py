@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.functions.columns import flag_equal, run_text, run_timestamp
-from recordsync.operators.dedupe import duplicate_rows, latest_per_key
+from recordsync.operators.dedupe import latest_per_key, spread_rank
 from recordsync.operators.relations import (
     flag_more_than,
     flag_reference_exists,
@@ -184,9 +184,13 @@ def employee_current_count_flags_job(spark: SparkSession, root: str) -> DataFram
 
 
 def duplicate_job_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Active-job candidates that lose the current-profile pick, with their place."""
-    losers = duplicate_rows(profile_candidates(read_hr(spark, root)), ["partyId"], latest_hire_order())
-    return losers.select("partyId", F.col("position").cast("int"), "workdayId", "hireDate",
+    """Active-job candidates that lose the current-profile pick, with their place.
+
+    The places are numbered with a range-partitioned rank, so a person with
+    a very large number of job rows is spread over many tasks.
+    """
+    ranked = spread_rank(profile_candidates(read_hr(spark, root)), ["partyId"], latest_hire_order())
+    return ranked.where(F.col("position") > 1).select("partyId", F.col("position").cast("int"), "workdayId", "hireDate",
                          "businessTitle", "jobFamilyGroup")
 
 

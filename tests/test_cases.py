@@ -269,3 +269,16 @@ def test_dense_index_numbers_every_value_once(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 1234).cast("string").alias("v"))
     ids = sorted(r.i for r in dense_index(df, "v", "i").collect())
     assert ids == list(range(1234))
+
+
+def test_spread_rank_matches_window_rank_on_a_hot_key(spark):
+    from recordsync.operators.dedupe import ranked_rows, spread_rank
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randrange(50)}", rng.randrange(30), rng.random())
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, a int, b double").repartition(5)
+    order = [F.col("a").desc(), F.col("b").asc()]
+    spread = {(r.k, r.a, r.b): r.position for r in spread_rank(df, ["k"], order, partitions=6).collect()}
+    window = {(r.k, r.a, r.b): r.position for r in ranked_rows(df, ["k"], order).collect()}
+    assert spread == window
