@@ -17,24 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def assert_key(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:
+def assert_key(df: DataFrame, keys: Sequence[str], what: str = "rows",
+               carrier: str | None = None) -> DataFrame:
     """Fail the query if a key is NULL or repeated; rows pass unchanged.
 
-    The check runs inside the plan, on a window partitioned by the key.  A
-    later join or write on the same key reuses that partitioning, so the check
-    costs no extra shuffle and no extra pass.
+    The check runs inside the plan, on a window partitioned by the key, and
+    rides on ``carrier`` (by default the first non-key column).  The key
+    columns stay untouched, so a later join or write on the key reuses the
+    window's partitioning: the check costs no extra shuffle and no extra pass.
     """
     keys = list(keys)
+    if carrier is None:
+        carrier = next((c for c in df.columns if c not in keys), keys[0])
     window = Window.partitionBy(*keys)
     bad_null = F.lit(False)
     for k in keys:
         bad_null = bad_null | F.col(k).isNull()
     message = F.concat(F.lit(f"{what}: NULL or repeated key ("),
                        F.concat_ws(",", *[F.col(k).cast("string") for k in keys]), F.lit(")"))
-    first = keys[0]
     checked = df.withColumn("_key_rows", F.count(F.lit(1)).over(window))
-    return (checked.withColumn(first, F.when(bad_null | (F.col("_key_rows") > 1), F.raise_error(message))
-                               .otherwise(F.col(first)))
+    return (checked.withColumn(carrier, F.when(bad_null | (F.col("_key_rows") > 1), F.raise_error(message))
+                               .otherwise(F.col(carrier)))
             .drop("_key_rows"))
 
 
@@ -95,7 +98,7 @@ def reconcile(current: DataFrame, previous: DataFrame, key: str, columns: Sequen
     unique keys; the check is folded into the join's partitioning.
     """
     prev_cols = [c for c in columns if c != key] + ["createdDate"]
-    prev = assert_key(previous, [key], "previous snapshot").select(
+    prev = assert_key(previous, [key], "previous snapshot", carrier="createdDate").select(
         F.col(key), *[F.col(c).alias(f"_p_{c}") for c in prev_cols])
     cur = current.select(*[F.col(c) for c in columns]).withColumn("_live", F.lit(True))
     joined = cur.join(prev, key, "full_outer")
