@@ -63,22 +63,31 @@ def role_fan_out(pairs: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
     A row is repeated max(1, m1) x max(1, m2) x ... times, where ``mi`` counts
     the rows of ``pairs`` whose ``key`` equals the row's i-th role column: the
     row count a chain of left joins to ``pairs`` on each role would give, but
-    without materialising those joins.  Counts per key come from one partial
-    aggregate; each role then needs one join to that count table.
+    without materialising those joins.  The repeat count is worked out on the
+    narrow distinct role combinations (a partial aggregate, then one small
+    join per role), so the wide rows are shuffled only once, to pick up
+    their count.
     """
-    counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_matches")).where(F.col(key).isNotNull())
-    out = pairs
+    counts = (pairs.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("_matches")))
+    combos = pairs.select(*roles).distinct()
     factors = []
     for i, role in enumerate(roles):
         c = counts.select(F.col(key).alias(f"_k{i}"), F.col("_matches").alias(f"_m{i}"))
-        out = out.join(c, out[role] == c[f"_k{i}"], "left").drop(f"_k{i}")
-        factors.append(F.greatest(F.coalesce(F.col(f"_m{i}"), F.lit(1)), F.lit(1)))
+        combos = combos.join(c, combos[role] == c[f"_k{i}"], "left").drop(f"_k{i}")
+        factors.append(F.coalesce(F.col(f"_m{i}"), F.lit(1)))
     repeat = factors[0]
     for factor in factors[1:]:
         repeat = repeat * factor
-    out = out.withColumn("_repeat", repeat)
+    combos = combos.select(*[F.col(r).alias(f"_r{i}") for i, r in enumerate(roles)],
+                           repeat.alias("_repeat"))
+    cond = None
+    for i, role in enumerate(roles):
+        c = pairs[role].eqNullSafe(combos[f"_r{i}"])
+        cond = c if cond is None else cond & c
+    out = pairs.join(combos, cond, "left")
     return (out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeat").cast("int"))))
-            .drop("_copy", "_repeat", *[f"_m{i}" for i in range(len(roles))]))
+            .drop("_copy", "_repeat", *[f"_r{i}" for i in range(len(roles))]))
 
 
 def resolve_roles(pairs: DataFrame, directory: DataFrame, key: str, value: str,

@@ -367,8 +367,12 @@ def employee_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 def employee_refresh(hr: HrSources, previous_created: DataFrame, run_at: datetime) -> DataFrame:
     """Variant of the sync: undated jobs win the pick, role flags test whether
     the coach / HR manager is a current person, times are typed, and people
-    gone from the source simply disappear."""
-    current = current_profiles(hr, undated_first_order())
+    gone from the source simply disappear.
+
+    The flags compare the profiles with themselves, so the profiles are
+    checkpointed once rather than rebuilt for each comparison.
+    """
+    current = current_profiles(hr, undated_first_order()).checkpoint(eager=True)
     flagged = flag_reference_exists(current, "coachId", current, "workdayId", "isRelationshipLeader")
     flagged = flag_reference_exists(flagged, "hrManagerId", current, "workdayId", "isTalentConsultant")
     run_value = run_timestamp(run_at)
