@@ -69,10 +69,10 @@ def flat_lines(docs: DataFrame) -> DataFrame:
 
 
 def sales_flat_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flatten the documents and write the lines as a table, read back."""
-    target = fresh_location(spark, "sale-lines")
-    write_overwrite(flat_lines(read_sales(spark, root)), target)
-    return spark.read.parquet(target)
+    """Flatten the documents and save the lines as a new managed table, read back."""
+    name = fresh_table_name("sale_lines")
+    write_table(flat_lines(read_sales(spark, root)), name)
+    return spark.table(name)
 
 
 def sales_customers_at(spark: SparkSession, docs: DataFrame, store: str = REPORT_STORE) -> DataFrame:
@@ -252,6 +252,27 @@ def sales_document_checks(docs: DataFrame) -> DataFrame:
     return melt(doc_counts).unionByName(melt(untidy))
 
 
+def store_spellings(docs: DataFrame) -> DataFrame:
+    """Per store, its usual spelling and how many documents use another one.
+
+    The usual spelling is the most frequent stored form among those that are
+    equal after trimming and lower-casing, ties to the smaller form; it is
+    the value a clean-up would write back.
+    """
+    per_spelling = (docs.where(F.col("storeLocation").isNotNull()).groupBy("storeLocation")
+                    .agg(F.count(F.lit(1)).alias("rows")).withColumn("store", tidy("storeLocation")))
+    ranked = ranked_rows(per_spelling, ["store"], [F.col("rows").desc(), F.col("storeLocation").asc()], "_rank")
+    return ranked.groupBy("store").agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("storeLocation"))).alias("usual_spelling"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("rows").alias("documents"),
+        F.coalesce(F.sum(F.when(F.col("_rank") > 1, F.col("rows"))), F.lit(0)).alias("other_spelling_documents"))
+
+
+def store_spellings_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_spellings(read_sales(spark, root))
+
+
 def sales_document_validation_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate the documents and write the counts as a report, read back."""
     target = fresh_location(spark, "sales-validation")
@@ -355,3 +376,11 @@ UNION ALL SELECT 'empty_items', count(*) FROM sale_documents WHERE len(items) =
 UNION ALL SELECT 'incomplete_lines', count(*) FROM l
     WHERE e IS NULL OR e.name IS NULL OR e.price IS NULL OR e.quantity IS NULL
 UNION ALL SELECT 'zero_quantity_lines', count(*) FROM l WHERE e.quantity = 0"""
+
+STORE_SPELLINGS_SQL = """
+WITH s AS (SELECT storeLocation, lower(trim(storeLocation)) AS store, count(*) AS n
+           FROM sale_documents WHERE storeLocation IS NOT NULL GROUP BY storeLocation),
+r AS (SELECT *, row_number() OVER (PARTITION BY store ORDER BY n DESC, storeLocation ASC) AS position FROM s)
+SELECT store, max(CASE WHEN position = 1 THEN storeLocation END) AS usual_spelling, count(*) AS spellings,
+       sum(n) AS documents, coalesce(sum(CASE WHEN position > 1 THEN n END), 0) AS other_spelling_documents
+FROM r GROUP BY store"""

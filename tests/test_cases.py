@@ -282,3 +282,41 @@ def test_spread_rank_matches_window_rank_on_a_hot_key(spark):
     spread = {(r.k, r.a, r.b): r.position for r in spread_rank(df, ["k"], order, partitions=6).collect()}
     window = {(r.k, r.a, r.b): r.position for r in ranked_rows(df, ["k"], order).collect()}
     assert spread == window
+
+
+def test_managed_table_write_refuses_an_existing_table(spark):
+    from recordsync.session import fresh_table_name
+    from recordsync.sinks.writers import write_table
+
+    name = fresh_table_name("copy_case")
+    df = spark.createDataFrame([(1,)], "a int")
+    write_table(df, name)
+    with pytest.raises(Exception, match="already exists"):
+        write_table(spark.createDataFrame([(2,)], "a int"), name)
+    assert [r.a for r in spark.table(name).collect()] == [1]
+
+
+def test_json_export_replaces_the_folder(spark, workdir):
+    from recordsync.sinks.writers import export_json
+
+    target = os.path.join(workdir, "json")
+    export_json(spark.createDataFrame([(1, None)], "a int, b string").repartition(3), target)
+    export_json(spark.createDataFrame([(2, "x"), (3, None)], "a int, b string"), target, files=1)
+    parts = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert sorted(tuple(r) for r in spark.read.schema("a int, b string").json(target).collect()) == [(2, "x"), (3, None)]
+
+
+def _party(row):
+    return row.partyId
+
+
+def test_sync_ignores_input_order_and_partitioning(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    base = E.read_hr(spark, root)
+    shuffled = E.HrSources(base.personal.repartition(7, "Guid"), base.job.repartition(5).orderBy(F.rand(3)),
+                           base.family.repartition(2))
+    previous = E.read_snapshot(spark, E.snapshot_path(root))
+    one = sorted(E.employee_sync(base, previous, E.DEFAULT_RUN_AT).collect(), key=_party)
+    two = sorted(E.employee_sync(shuffled, previous.repartition(3), E.DEFAULT_RUN_AT).collect(), key=_party)
+    assert one == two
