@@ -103,19 +103,33 @@ def sales_dedup_documents_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_totals(docs: DataFrame) -> DataFrame:
     """Per distinct sale: its line count and the sum of its counted line
-    totals (NULL when none is counted), computed inside each row."""
-    lines, total = document_totals("items")
-    return dedup_documents(docs.select("_id", "saleDate", "storeLocation", "customer", "items")).select(
-        "_id", "saleDate", "storeLocation", "customer", lines.alias("lines"), total.alias("sale_total"))
+    totals (NULL when none is counted), plus the tidied customer e-mail.
+
+    The totals are computed inside each document first; only then are the
+    copies of a document removed, so the shuffle carries these few narrow
+    columns instead of whole nested documents.
+    """
+    return dedup_documents(per_sale_totals(docs))
 
 
 def sale_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return sale_totals(read_sales(spark, root)).drop("customer")
+    return sale_totals(read_sales(spark, root)).drop("customer_email")
+
+
+def per_sale_totals(docs: DataFrame) -> DataFrame:
+    """Per document (copies not yet removed): the narrow per-sale columns."""
+    lines, total = document_totals("items")
+    return docs.select("_id", "saleDate", "storeLocation", tidy("customer.email").alias("customer_email"),
+                       lines.alias("lines"), total.alias("sale_total"))
 
 
 def daily_store_revenue(docs: DataFrame) -> DataFrame:
     """Sales, lines and revenue per store and calendar day."""
-    totals = sale_totals(docs)
+    return store_day_revenue(sale_totals(docs))
+
+
+def store_day_revenue(totals: DataFrame) -> DataFrame:
+    """Store/day summary of distinct per-sale totals."""
     return (totals.groupBy(tidy("storeLocation").alias("store"), F.to_date("saleDate").alias("sale_day"))
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("lines").alias("lines"),
                  F.sum("sale_total").cast(MONEY).alias("revenue")))
@@ -140,7 +154,7 @@ def sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
 def sales_customer_spend_job(spark: SparkSession, root: str) -> DataFrame:
     """Spend and visit span per customer.  The walk-in account holds a large
     share of the documents; the partial aggregate folds it per task."""
-    totals = sale_totals(read_sales(spark, root)).withColumn("customer_email", tidy("customer.email"))
+    totals = sale_totals(read_sales(spark, root))
     return (totals.where(F.col("customer_email").isNotNull()).groupBy("customer_email")
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("sale_total").cast(MONEY).alias("revenue"),
                  F.min("saleDate").alias("first_sale"), F.max("saleDate").alias("last_sale")))

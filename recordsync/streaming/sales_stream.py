@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.operators.snapshot import insert_unseen
-from recordsync.plans.sales import daily_store_revenue, sales_customers_at, sales_line_totals
+from recordsync.plans.sales import per_sale_totals, sales_customers_at, sales_line_totals, store_day_revenue
 from recordsync.sources.schemas import SALE_DOCUMENT
 
 #: Store-day summary columns; ``store`` and ``sale_day`` may be NULL groups.
@@ -132,21 +132,22 @@ def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTa
     Document ids seen in any earlier batch are kept in the stream's state, so
     a document arriving twice counts once; documents are counted on their own
     sale day however late they arrive (there is no watermark, nothing is
-    dropped).  Each batch's summary is added to the stored one and published
-    as a new version.
+    dropped).  Per-sale totals are computed inside each document before the
+    de-duplication, so the stream state and shuffles carry narrow rows.  Each
+    batch's summary is added to the stored one and published as a new
+    version.
     """
-    docs = document_stream(spark, source, files_per_batch).select(
-        "_id", "saleDate", "storeLocation", "customer", "items").dropDuplicates(["_id"])
+    totals = per_sale_totals(document_stream(spark, source, files_per_batch)).dropDuplicates(["_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.applied_batch(batch.sparkSession):
             return
-        delta = daily_store_revenue(batch)
+        delta = store_day_revenue(batch)
         if table.exists(batch.sparkSession):
             delta = merge_summaries(table.read(batch.sparkSession), delta)
         table.publish(batch.sparkSession, delta, batch_id)
 
-    _run(docs.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
+    _run(totals.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
 
 
 # --------------------------------------------------------------------------- archive
