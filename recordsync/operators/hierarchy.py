@@ -117,27 +117,41 @@ def subtree_sizes(links: DataFrame, nodes: DataFrame | None = None) -> DataFrame
     return state.select("node", "below")
 
 
-def reporting_structure(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Chain tops, cycle labels and reachable-report totals for one graph.
-
-    Returns ``(tops, cycles, totals)``: ``tops`` as :func:`chain_tops`;
-    ``cycles`` has ``node, label, cycle_length``; ``totals`` has
-    ``node, total``, the distinct nodes other than itself from which a node is
-    reached.  Cutting each cycle at its label turns the graph into a forest;
-    every node on a cycle is reached from its whole component, so it gets the
-    label's count.
-    """
-    tops = chain_tops(edges)
+def reporting_cycles_of(edges: DataFrame, tops: DataFrame | None = None) -> DataFrame:
+    """Nodes on reporting loops: ``node, label`` (smallest id of the loop) and
+    ``cycle_length``.  Only nodes whose chain never reaches a top can be on a
+    loop, so the search starts from those."""
+    tops = chain_tops(edges) if tops is None else tops
     links = edges.where(F.col("parent").isNotNull()).select("node", "parent")
     looping = links.join(tops.where(~F.col("resolved")).select("node"), "node", "left_semi")
     labels = cycle_labels(looping)
     lengths = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cycle_length"))
-    cycles = labels.join(lengths, "label").select("node", "label", "cycle_length")
-    cut_at = labels.where(F.col("node") == F.col("label")).select("node")
+    return labels.join(lengths, "label").select("node", "label", "cycle_length")
+
+
+def reached_from(edges: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """Per node, ``total``: the distinct nodes other than itself from which it
+    is reached by following parent links.
+
+    Cutting each loop at its label turns the graph into a forest; every node
+    on a loop is reached from its whole component, so it gets the label's
+    count.
+    """
+    cycles = reporting_cycles_of(edges) if cycles is None else cycles
+    links = edges.where(F.col("parent").isNotNull()).select("node", "parent")
+    cut_at = cycles.where(F.col("node") == F.col("label")).select("node")
     forest = links.join(cut_at, "node", "left_anti")
     below = subtree_sizes(forest, graph_nodes(links))
     label_below = below.select(F.col("node").alias("label"), F.col("below").alias("_lb"))
     on_cycle = cycles.join(label_below, "label").select("node", F.col("_lb").alias("_cycle_total"))
-    totals = below.join(on_cycle, "node", "left").select(
+    return below.join(on_cycle, "node", "left").select(
         "node", F.coalesce("_cycle_total", "below").alias("total"))
-    return tops, cycles, totals
+
+
+def reporting_structure(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Chain tops, loops and reachable-report totals for one graph, sharing
+    the work between them: ``(tops, cycles, totals)`` as :func:`chain_tops`,
+    :func:`reporting_cycles_of` and :func:`reached_from`."""
+    tops = chain_tops(edges)
+    cycles = reporting_cycles_of(edges, tops)
+    return tops, cycles, reached_from(edges, cycles)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.operators.dedupe import latest_per_key
-from recordsync.operators.hierarchy import chain_tops, reporting_structure
+from recordsync.operators.hierarchy import chain_tops, reached_from, reporting_cycles_of
 from recordsync.plans.employee import ACTIVE_STATUSES
 from recordsync.sources.readers import read_table
 
@@ -40,7 +40,7 @@ def reporting_chain_depth_job(spark: SparkSession, root: str) -> DataFrame:
 def reporting_tree_size_job(spark: SparkSession, root: str) -> DataFrame:
     """Per manager: direct reports and all distinct workers reporting up to them."""
     edges = manager_edges(read_table(spark, root, "employment_job"))
-    _, _, totals = reporting_structure(edges)
+    totals = reached_from(edges)
     direct = (edges.where(F.col("parent").isNotNull())
               .groupBy(F.col("parent").alias("manager_id")).agg(F.count(F.lit(1)).alias("direct")))
     return direct.join(totals, direct["manager_id"] == totals["node"]).select(
@@ -50,7 +50,7 @@ def reporting_tree_size_job(spark: SparkSession, root: str) -> DataFrame:
 def reporting_cycles_job(spark: SparkSession, root: str) -> DataFrame:
     """Workers whose reporting line loops back to themselves, with the loop length."""
     edges = manager_edges(read_table(spark, root, "employment_job"))
-    _, cycles, _ = reporting_structure(edges)
+    cycles = reporting_cycles_of(edges)
     return cycles.select(F.col("node").alias("worker_id"), F.col("cycle_length").cast("int"))
 
 
