@@ -26,7 +26,7 @@ from recordsync.operators.relations import (
     role_fan_out,
 )
 from recordsync.operators.shaping import first_rows, project_list
-from recordsync.operators.snapshot import assert_key, ensure_separate, reconcile, stamp_live, upsert_rows
+from recordsync.operators.snapshot import ensure_separate, reconcile, stamp_live, upsert_rows
 from recordsync.session import fresh_location
 from recordsync.sinks.writers import write_append, write_overwrite
 from recordsync.sources.readers import read_table, scan_documents, scan_path
@@ -534,11 +534,6 @@ def employee_wide_extract_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_extract(personal, job)
 
 
-def checked_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with a check that their keys are present and unique."""
-    return assert_key(df, keys)
-
-
 # --------------------------------------------------------------------------- reference SQL
 #
 # Plain SQL statements of what each job returns, over the source tables as

@@ -320,3 +320,30 @@ def test_sync_ignores_input_order_and_partitioning(spark, data_dir):
     one = sorted(E.employee_sync(base, previous, E.DEFAULT_RUN_AT).collect(), key=_party)
     two = sorted(E.employee_sync(shuffled, previous.repartition(3), E.DEFAULT_RUN_AT).collect(), key=_party)
     assert one == two
+
+
+def test_one_pass_reconcile_equals_stamp_plus_soft_delete(spark, data_dir):
+    from recordsync.operators.snapshot import reconcile, soft_delete, stamp_live, union_snapshot
+    from recordsync.sources.schemas import EMPLOYEE_COLUMNS, PROFILE_COLUMNS
+
+    root = os.path.join(data_dir, "odd")
+    current = E.employee_current(E.read_hr(spark, root))
+    previous = E.read_snapshot(spark, E.snapshot_path(root)).select(*EMPLOYEE_COLUMNS)
+    run = F.lit("2027-01-05 06:00:00.000000")
+    one_pass = reconcile(current, previous, "partyId", PROFILE_COLUMNS, run)
+    composed = union_snapshot(stamp_live(current, previous, "partyId", "createdDate", run, PROFILE_COLUMNS),
+                              soft_delete(previous, current, "partyId", run)).select(*EMPLOYEE_COLUMNS)
+    assert one_pass.select(*EMPLOYEE_COLUMNS).exceptAll(composed).isEmpty()
+    assert composed.exceptAll(one_pass.select(*EMPLOYEE_COLUMNS)).isEmpty()
+
+
+def test_sync_laws_on_stored_data(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    current = E.current_profiles(E.read_hr(spark, root)).select("partyId")
+    previous = E.read_snapshot(spark, E.snapshot_path(root))
+    out = E.employee_sync(E.read_hr(spark, root), previous, E.DEFAULT_RUN_AT)
+    assert out.count() == out.select("partyId").distinct().count()
+    keys = current.union(previous.select("partyId")).distinct()
+    assert out.select("partyId").exceptAll(keys).isEmpty() and keys.exceptAll(out.select("partyId")).isEmpty()
+    kept = out.alias("o").join(previous.alias("p"), "partyId").where(F.col("p.createdDate").isNotNull())
+    assert kept.where(F.col("o.createdDate") != F.col("p.createdDate")).isEmpty()
