@@ -347,6 +347,39 @@ def employee_changed_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return changed_fields(current, previous, "partyId", [c for c in PROFILE_COLUMNS if c != "partyId"])
 
 
+def change_feed(current: DataFrame, previous: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The records a sync really changes, for consumers that apply changes
+    instead of reloading the whole collection.
+
+    One full outer join on the key gives, per key: ``new`` (only current),
+    ``returned`` (stored as deleted, current again), ``removed`` (stored live,
+    gone from the source) or ``changed`` (stored live, some field differs).
+    Unchanged people and people already deleted are absent.
+    ``changed_columns`` lists the differing fields for keys on both sides.
+    """
+    prev = previous.select(F.col(key), F.col("isDeleted").alias("_p_deleted"),
+                           *[F.col(c).alias(f"_p_{c}") for c in columns])
+    cur = current.select(key, *columns).withColumn("_live", F.lit(True))
+    joined = cur.join(prev, key, "full_outer")
+    live = F.coalesce(F.col("_live"), F.lit(False))
+    stored = F.col("_p_deleted").isNotNull()
+    names = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in sorted(columns)])
+    differing = F.filter(names, lambda n: n.isNotNull())
+    change = (F.when(live & ~stored, "new")
+              .when(live & F.col("_p_deleted"), "returned")
+              .when(~live & ~F.col("_p_deleted"), "removed")
+              .when(live & (F.size(differing) > 0), "changed"))
+    return (joined.select(F.col(key), change.alias("change"),
+                          F.when(live & stored, differing).alias("changed_columns"))
+            .where(F.col("change").isNotNull()))
+
+
+def employee_change_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    current = employee_current(read_hr(spark, root))
+    previous = read_snapshot(spark, snapshot_path(root))
+    return change_feed(current, previous, "partyId", [c for c in PROFILE_COLUMNS if c != "partyId"])
+
+
 def employee_upsert(hr: HrSources, previous: DataFrame, run_at: datetime) -> DataFrame:
     """Stamped current profiles replace or join the stored records by
     ``partyId``; stored records missing from the source stay as they are."""
@@ -777,3 +810,16 @@ SELECT x.Worker_ID AS Worker_Id, x.Party_ID AS Party_Id, x.Guid, x.Legal_First_N
        x.Country_Alpha_3_WorkAddr, x.Supervisory_Org, x.Supervisory_Org_Descr,
        x.Global_Competency_Network_Descr
 FROM pairs x {_FAN_OUT_SQL}"""
+
+EMPLOYEE_CHANGE_FEED_SQL = f"""
+SELECT partyId, change, changed_columns FROM (
+    SELECT coalesce(c.partyId, s.partyId) AS partyId,
+           CASE WHEN s.partyId IS NULL THEN 'new'
+                WHEN c.partyId IS NOT NULL AND s.isDeleted THEN 'returned'
+                WHEN c.partyId IS NULL AND NOT s.isDeleted THEN 'removed'
+                WHEN c.partyId IS NOT NULL AND len(d.cols) > 0 THEN 'changed' END AS change,
+           CASE WHEN c.partyId IS NOT NULL AND s.partyId IS NOT NULL THEN d.cols END AS changed_columns
+    FROM ({EMPLOYEE_CURRENT_SQL}) c FULL OUTER JOIN employee_snapshot s ON c.partyId = s.partyId,
+    LATERAL (SELECT list_filter([{", ".join(f"CASE WHEN c.{n} IS DISTINCT FROM s.{n} THEN '{n}' END" for n in sorted(_NON_KEY))}],
+                                lambda x: x IS NOT NULL) AS cols) d
+) f WHERE change IS NOT NULL"""
