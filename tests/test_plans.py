@@ -57,3 +57,21 @@ def test_line_totals_need_no_shuffle(spark, root, plan_text):
 def test_summaries_aggregate_map_side(spark, root, plan_text):
     text = plan_text(sales.sales_daily_store_revenue_job(spark, root))
     assert "partial_" in text
+
+
+def test_refresh_reads_two_snapshot_fields(spark, root, plan_text):
+    text = plan_text(employee.read_created_dates(spark, employee.snapshot_path(root)))
+    physical = text.split("== Physical Plan ==")[1]
+    assert "ReadSchema: struct<partyId:string,createdDate:string>" in physical
+
+
+def test_sync_joins_both_sides_without_a_second_shuffle(spark, root, plan_text):
+    hr = employee.read_hr(spark, root)
+    df = employee.employee_sync(hr, employee.read_snapshot(spark, employee.snapshot_path(root)),
+                                employee.DEFAULT_RUN_AT)
+    physical = plan_text(df).split("== Physical Plan ==")[1]
+    join_at = physical.index("SortMergeJoin")
+    # Each side reaches the join straight from its window: no Exchange sits
+    # between a Window and the join.
+    below = physical[join_at:]
+    assert below.count("Exchange hashpartitioning(partyId") + below.count("Exchange hashpartitioning(Party_ID") <= 2
