@@ -347,3 +347,11 @@ def test_sync_laws_on_stored_data(spark, data_dir):
     assert out.select("partyId").exceptAll(keys).isEmpty() and keys.exceptAll(out.select("partyId")).isEmpty()
     kept = out.alias("o").join(previous.alias("p"), "partyId").where(F.col("p.createdDate").isNotNull())
     assert kept.where(F.col("o.createdDate") != F.col("p.createdDate")).isEmpty()
+
+
+def test_sync_fails_when_the_previous_snapshot_cannot_be_read(spark, data_dir, workdir):
+    root = os.path.join(data_dir, "sf0.001")
+    missing = os.path.join(workdir, "no-such-snapshot")
+    with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
+        E.sync_employees(spark, root, os.path.join(workdir, "out"), missing)
+    assert not os.path.exists(os.path.join(workdir, "out"))
