@@ -76,3 +76,11 @@ def first_rows(df: DataFrame, order: Sequence, n: int = 5) -> DataFrame:
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def columns_to_rows(df: DataFrame, name: str = "check", value: str = "failing") -> DataFrame:
+    """Turn a one-row table of named counts into ``(name, value)`` rows."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias(name), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(value))
+        for c in df.columns
+    ])).alias("r")).select("r.*")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.columns import tidy
 from recordsync.operators.dedupe import ranked_rows
 from recordsync.operators.nested import document_totals, element_total, filter_array_any, unwind
+from recordsync.operators.shaping import columns_to_rows
 from recordsync.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from recordsync.session import fresh_location, fresh_table_name
 from recordsync.sinks.writers import write_append, write_overwrite, write_table
@@ -258,12 +259,7 @@ def sales_document_checks(docs: DataFrame) -> DataFrame:
     untidy = ranked.agg(F.coalesce(F.sum(F.when(F.col("_rank") > 1, F.col("rows"))), F.lit(0))
                         .cast("bigint").alias("untidy_store"))
 
-    def melt(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("failing")) for c in df.columns
-        ])).alias("r")).select("r.*")
-
-    return melt(doc_counts).unionByName(melt(untidy))
+    return columns_to_rows(doc_counts).unionByName(columns_to_rows(untidy))
 
 
 def store_spellings(docs: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 Documents land as files in a folder.  Every job keeps its progress in a
 checkpoint folder: the file source records which files each batch took and
 the sinks record which batches they committed, so a job stopped at any point
-and started again neither loses nor repeats a document.  Jobs run with
-``availableNow``: they take everything that has arrived, in as many batches
-as the source splits it into, and stop, which makes them equally usable as
-always-on streams (give another trigger) or as scheduled incremental
-refreshes.
+and started again neither loses nor repeats a document.  By default a
+job runs with ``availableNow``: it takes everything that has arrived, in as
+many batches as the source splits it into, and stops, which suits scheduled
+incremental refreshes; given a ``trigger`` it keeps running as an always-on
+stream and the running query is returned.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from recordsync.operators.snapshot import insert_unseen
 from recordsync.plans.sales import per_sale_totals, sales_customers_at, sales_line_totals, store_day_revenue
@@ -35,28 +36,33 @@ def document_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.load(source)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, trigger: dict | None = None) -> StreamingQuery | None:
+    """Start the query.  Without ``trigger`` it takes everything that has
+    arrived and returns when done; with one (for example
+    ``{"processingTime": "1 minute"}``) it keeps running and is returned."""
+    if trigger is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(**trigger).start()
 
 
-def append_to(df: DataFrame, sink: str, checkpoint: str) -> None:
+def append_to(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Append each batch to a Parquet folder, exactly once."""
-    _run(df.writeStream.format("parquet").outputMode("append")
-         .option("path", sink).option("checkpointLocation", checkpoint))
+    return _run(df.writeStream.format("parquet").outputMode("append")
+                .option("path", sink).option("checkpointLocation", checkpoint), trigger)
 
 
 def stream_line_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int | None = None) -> None:
+                       files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery | None:
     """Printer-paper line totals of arriving documents, appended to ``sink``."""
-    append_to(sales_line_totals(document_stream(spark, source, files_per_batch)), sink, checkpoint)
+    return append_to(sales_line_totals(document_stream(spark, source, files_per_batch)), sink, checkpoint, trigger)
 
 
 def stream_customers_at(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> None:
+                        files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery | None:
     """Customers of the report store's arriving sales, appended to a collection."""
     docs = document_stream(spark, source, files_per_batch)
-    append_to(sales_customers_at(spark, docs), sink, checkpoint)
+    return append_to(sales_customers_at(spark, docs), sink, checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------- store-day summary table
@@ -126,7 +132,8 @@ def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTable, checkpoint: str,
-                              files_per_batch: int | None = None) -> None:
+                              files_per_batch: int | None = None,
+                              trigger: dict | None = None) -> StreamingQuery | None:
     """Bring the store-day revenue table up to date with arrived documents.
 
     Document ids seen in any earlier batch are kept in the stream's state, so
@@ -147,7 +154,7 @@ def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTa
             delta = merge_summaries(table.read(batch.sparkSession), delta)
         table.publish(batch.sparkSession, delta, batch_id)
 
-    _run(totals.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
+    return _run(totals.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 # --------------------------------------------------------------------------- archive
@@ -168,7 +175,7 @@ def merge_into_archive(spark: SparkSession, archive: str, arriving: DataFrame) -
 
 
 def stream_into_archive(spark: SparkSession, source: str, archive: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> None:
+                        files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery | None:
     """Merge every batch of arriving documents into the archive by ``_id``.
 
     A replayed batch finds its documents already archived and adds nothing.
@@ -178,5 +185,5 @@ def stream_into_archive(spark: SparkSession, source: str, archive: str, checkpoi
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_archive(batch.sparkSession, archive, batch)
 
-    _run(document_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge_batch)
-         .option("checkpointLocation", checkpoint))
+    return _run(document_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge_batch)
+                .option("checkpointLocation", checkpoint), trigger)
