@@ -190,8 +190,9 @@ def duplicate_job_rows_job(spark: SparkSession, root: str) -> DataFrame:
     a very large number of job rows is spread over many tasks.
     """
     ranked = spread_rank(profile_candidates(read_hr(spark, root)), ["partyId"], latest_hire_order())
-    return ranked.where(F.col("position") > 1).select("partyId", F.col("position").cast("int"), "workdayId", "hireDate",
-                         "businessTitle", "jobFamilyGroup")
+    losers = ranked.where(F.col("position") > 1)
+    return losers.select("partyId", F.col("position").cast("int"), "workdayId", "hireDate", "businessTitle",
+                         "jobFamilyGroup")
 
 
 def hr_manager_caseload_job(spark: SparkSession, root: str) -> DataFrame:
