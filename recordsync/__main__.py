@@ -52,6 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     upsert.add_argument("--target", required=True)
     upsert.add_argument("--run-at")
 
+    stage = sub.add_parser("stage", help="stage the HR sources as tables bucketed by worker id")
+    stage.add_argument("--root", required=True)
+    stage.add_argument("--database", required=True)
+    stage.add_argument("--buckets", type=int, required=True)
+
     for name, what in (("validate-hr", "HR source tables"), ("validate-sales", "sales documents"),
                        ("validate-collection", "stored employee collection")):
         v = sub.add_parser(name, help=f"write problem counts of the {what} as a report")
@@ -62,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session()
 
-    if args.command == "sync":
+    if args.command == "stage":
+        employee.stage_hr(spark, args.root, args.database, args.buckets)
+    elif args.command == "sync":
         report = employee.sync_employees(spark, args.root, args.target, args.previous, _run_at(args.run_at))
         print(json.dumps({"target": report.target, "tombstones": report.tombstones}))
     elif args.command == "refresh":

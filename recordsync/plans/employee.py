@@ -28,7 +28,7 @@ from recordsync.operators.relations import (
 from recordsync.operators.shaping import first_rows, project_list
 from recordsync.operators.snapshot import ensure_separate, reconcile, stamp_live, upsert_rows
 from recordsync.session import fresh_location
-from recordsync.sinks.writers import write_append, write_overwrite
+from recordsync.sinks.writers import write_append, write_bucketed, write_overwrite
 from recordsync.sources.readers import read_table, scan_documents, scan_path
 from recordsync.sources.schemas import EMPLOYEE_DOCUMENT, EMPLOYEE_RECORD, PROFILE_COLUMNS
 
@@ -94,6 +94,26 @@ def read_hr(spark: SparkSession, root: str) -> HrSources:
                      read_table(spark, root, "job_family_group"))
 
 
+def stage_hr(spark: SparkSession, root: str, database: str, buckets: int) -> None:
+    """Stage the HR sources as catalog tables in ``database``, worker records
+    and job rows bucketed by ``Worker_ID``.
+
+    Done once per delivery, it lets every later job join the two on
+    ``Worker_ID`` bucket by bucket instead of shuffling both.  The lookup is
+    small and is copied as it is.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in ("worker_personal", "employment_job"):
+        write_bucketed(read_table(spark, root, name), f"{database}.{name}", ["Worker_ID"], buckets)
+    read_table(spark, root, "job_family_group").write.saveAsTable(f"{database}.job_family_group")
+
+
+def read_hr_catalog(spark: SparkSession, database: str) -> HrSources:
+    """The HR sources from catalog tables (for example as staged by :func:`stage_hr`)."""
+    return HrSources(spark.table(f"{database}.worker_personal"), spark.table(f"{database}.employment_job"),
+                     spark.table(f"{database}.job_family_group"))
+
+
 def snapshot_path(root: str) -> str:
     return f"{root.rstrip('/')}/employee_snapshot.parquet"
 

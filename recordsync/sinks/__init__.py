@@ -2,10 +2,11 @@
 
 from recordsync.sinks.writers import (
     export_json,
+    write_bucketed,
     write_append,
     write_overwrite,
     write_table,
     write_upsert,
 )
 
-__all__ = ["export_json", "write_append", "write_overwrite", "write_table", "write_upsert"]
+__all__ = ["export_json", "write_bucketed", "write_append", "write_overwrite", "write_table", "write_upsert"]

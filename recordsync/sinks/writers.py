@@ -49,6 +49,18 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "err
     df.write.format(fmt).mode(mode).saveAsTable(name)
 
 
+def write_bucketed(df: DataFrame, name: str, keys: Sequence[str], buckets: int, fmt: str = "parquet",
+                   mode: str = "errorifexists") -> None:
+    """Save rows as a catalog table hashed into ``buckets`` files by ``keys``
+    and sorted by them within each bucket.
+
+    Later joins and aggregates on ``keys`` between tables bucketed the same
+    way read matching buckets side by side, with no shuffle and no sort.
+    """
+    keys = list(keys)
+    df.write.format(fmt).mode(mode).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+
+
 def export_json(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replace a folder's contents with JSON lines.
 

@@ -75,3 +75,21 @@ def test_sync_joins_both_sides_without_a_second_shuffle(spark, root, plan_text):
     # between a Window and the join.
     below = physical[join_at:]
     assert below.count("Exchange hashpartitioning(partyId") + below.count("Exchange hashpartitioning(Party_ID") <= 2
+
+
+def test_bucketed_sources_join_without_a_shuffle(spark, root, plan_text):
+    from recordsync.session import fresh_table_name
+
+    database = fresh_table_name("hr_stage")
+    employee.stage_hr(spark, root, database, 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = employee.read_hr_catalog(spark, database)
+        pairs = employee.person_job_pairs(staged)
+        physical = plan_text(pairs).split("== Physical Plan ==")[1]
+        assert "SortMergeJoin" in physical and "Exchange" not in physical
+        same = employee.employee_current(staged).exceptAll(employee.employee_current_job(spark, root))
+        assert same.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
