@@ -28,6 +28,14 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_root(data_dir) -> str:
+    """The tables with NULLs, repeated rows and repeated keys when present,
+    else the regular sf0.01 tables."""
+    odd = os.path.join(data_dir, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.01")
+
+
 @pytest.fixture
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="recordsync-case-")

@@ -322,11 +322,11 @@ def test_sync_ignores_input_order_and_partitioning(spark, data_dir):
     assert one == two
 
 
-def test_one_pass_reconcile_equals_stamp_plus_soft_delete(spark, data_dir):
+def test_one_pass_reconcile_equals_stamp_plus_soft_delete(spark, odd_root):
     from recordsync.operators.snapshot import reconcile, soft_delete, stamp_live, union_snapshot
     from recordsync.sources.schemas import EMPLOYEE_COLUMNS, PROFILE_COLUMNS
 
-    root = os.path.join(data_dir, "odd")
+    root = odd_root
     current = E.employee_current(E.read_hr(spark, root))
     previous = E.read_snapshot(spark, E.snapshot_path(root)).select(*EMPLOYEE_COLUMNS)
     run = F.lit("2027-01-05 06:00:00.000000")
@@ -337,8 +337,8 @@ def test_one_pass_reconcile_equals_stamp_plus_soft_delete(spark, data_dir):
     assert composed.exceptAll(one_pass.select(*EMPLOYEE_COLUMNS)).isEmpty()
 
 
-def test_sync_laws_on_stored_data(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
+def test_sync_laws_on_stored_data(spark, odd_root):
+    root = odd_root
     current = E.current_profiles(E.read_hr(spark, root)).select("partyId")
     previous = E.read_snapshot(spark, E.snapshot_path(root))
     out = E.employee_sync(E.read_hr(spark, root), previous, E.DEFAULT_RUN_AT)

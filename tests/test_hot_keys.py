@@ -20,8 +20,8 @@ HOT_PARTY = "hot-party-made-up-for-the-test"
 
 
 @pytest.fixture(scope="module")
-def hot_root(spark, data_dir, tmp_path_factory):
-    source = os.path.join(data_dir, "odd")
+def hot_root(spark, odd_root, tmp_path_factory):
+    source = odd_root
     root = str(tmp_path_factory.mktemp("hot"))
     for name in ("job_family_group", "company_hierarchy", "employee_snapshot", "worker_address"):
         shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
