@@ -26,7 +26,7 @@ from recordsync.operators.relations import (
     role_fan_out,
 )
 from recordsync.operators.shaping import first_rows, project_list
-from recordsync.operators.snapshot import ensure_separate, reconcile, stamp_live, upsert_rows
+from recordsync.operators.snapshot import empty_like, ensure_separate, reconcile, stamp_live, upsert_rows
 from recordsync.session import fresh_location
 from recordsync.sinks.writers import write_append, write_bucketed, write_overwrite
 from recordsync.sources.readers import read_table, scan_documents, scan_path
@@ -281,7 +281,7 @@ def employee_sync(hr: HrSources, previous: DataFrame | None, run_at: datetime) -
     """Current profiles stamped with audit times plus tombstones for people
     gone from the source: the complete next version of the collection."""
     spark = hr.personal.sparkSession
-    prev = previous if previous is not None else spark.createDataFrame([], EMPLOYEE_RECORD)
+    prev = previous if previous is not None else empty_like(spark, EMPLOYEE_RECORD)
     current = employee_current(hr)
     out = reconcile(current, prev.select(*EMPLOYEE_RECORD.fieldNames()), "partyId",
                     PROFILE_COLUMNS, F.lit(run_text(run_at)))
