@@ -15,6 +15,7 @@ def spark():
     session = build_session(app="recordsync-tests", master="local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="recordsync-warehouse-"),
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
