@@ -355,3 +355,13 @@ def test_sync_fails_when_the_previous_snapshot_cannot_be_read(spark, data_dir, w
     with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
         E.sync_employees(spark, root, os.path.join(workdir, "out"), missing)
     assert not os.path.exists(os.path.join(workdir, "out"))
+
+
+def test_scalar_lookup_returns_the_single_value_or_null(spark, data_dir):
+    jobs = table(spark, data_dir, "employment_job",
+                 [job(1, Job_Profile_ID=7), job(2, Job_Profile_ID=8), job(3, Job_Profile_ID=None)])
+    fam = table(spark, data_dir, "job_family_group", [{"Job_Profile_ID": 7, "Job_Family_Group_ID": "x"},
+                                                      {"Job_Profile_ID": 9, "Job_Family_Group_ID": "y"},
+                                                      {"Job_Profile_ID": 9, "Job_Family_Group_ID": "z"}])
+    got = {r.Worker_ID: r.g for r in lookup_scalar(jobs, fam, "Job_Profile_ID", "Job_Family_Group_ID", "g").collect()}
+    assert got == {1: "x", 2: None, 3: None}
