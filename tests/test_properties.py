@@ -41,3 +41,48 @@ def test_hierarchy_path_matches_python(spark, levels):
     df = spark.createDataFrame([tuple(levels)], ", ".join(f"l{i} string" for i in range(5)))
     got = df.select(hierarchy_path([f"l{i}" for i in range(5)]).alias("p")).first().p
     assert got == ">".join(v if v is not None else "" for v in levels)
+
+
+def _brute_force(parent: dict[int, int | None]):
+    n = len(parent) + 5
+    tops, cycles, totals = {}, {}, {}
+    for w in parent:
+        seen, cur, steps = {w}, w, 0
+        while parent.get(cur) is not None:
+            cur, steps = parent[cur], steps + 1
+            if cur in seen:
+                cur = steps = None
+                break
+            seen.add(cur)
+        tops[w] = (cur, steps)
+        cur, k = parent.get(w), 1
+        while cur is not None and cur != w and k <= n:
+            cur, k = parent.get(cur), k + 1
+        if cur == w:
+            cycles[w] = k
+    for m in {p for p in parent.values() if p is not None}:
+        reached = set()
+        for w in parent:
+            cur, seen = parent.get(w), set()
+            while cur is not None and cur not in seen:
+                if cur == m and w != m:
+                    reached.add(w)
+                seen.add(cur)
+                cur = parent.get(cur)
+        totals[m] = len(reached)
+    return tops, cycles, totals
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parents=st.lists(st.one_of(st.none(), st.integers(0, 14)), min_size=3, max_size=12))
+def test_reporting_graph_matches_brute_force(spark, parents):
+    from recordsync.operators.hierarchy import reporting_structure
+
+    parent = dict(enumerate(parents))
+    edges = spark.createDataFrame(list(parent.items()), "node long, parent long")
+    tops, cycles, totals = reporting_structure(edges)
+    want_tops, want_cycles, want_totals = _brute_force(parent)
+    assert {r.node: (r.top, r.depth) for r in tops.collect() if r.node in parent} == want_tops
+    assert {r.node: r.cycle_length for r in cycles.collect()} == want_cycles
+    got_totals = {r.node: r.total for r in totals.collect()}
+    assert {m: got_totals[m] for m in want_totals} == want_totals
