@@ -173,9 +173,28 @@ def with_self_reference_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def employee_current(hr: HrSources) -> DataFrame:
-    """Current profile per person with self-reference role flags."""
-    return with_self_reference_flags(current_profiles(hr)).select(*PROFILE_COLUMNS)
+#: Role-flag rules: the person is their own coach / HR manager ("self"),
+#: more than one job row names them ("count"), or their coach / HR manager is
+#: a current person ("exists").
+ROLE_FLAG_RULES = ("self", "count", "exists")
+
+
+def with_role_flags(current: DataFrame, job: DataFrame, rule: str = "self") -> DataFrame:
+    """Add ``isRelationshipLeader`` and ``isTalentConsultant`` by one rule."""
+    if rule == "self":
+        return with_self_reference_flags(current)
+    if rule == "count":
+        return with_count_flags(current, job)
+    if rule == "exists":
+        flagged = flag_reference_exists(current, "coachId", current, "workdayId", "isRelationshipLeader")
+        return flag_reference_exists(flagged, "hrManagerId", current, "workdayId", "isTalentConsultant")
+    raise ValueError(f"role_flags must be one of {ROLE_FLAG_RULES}, not {rule!r}")
+
+
+def employee_current(hr: HrSources, role_flags: str = "self") -> DataFrame:
+    """Current profile per person; role flags by self-reference unless another
+    rule is asked for."""
+    return with_role_flags(current_profiles(hr), hr.job, role_flags).select(*PROFILE_COLUMNS)
 
 
 def employee_current_job(spark: SparkSession, root: str) -> DataFrame:
@@ -277,12 +296,13 @@ class SyncReport:
     tombstones: int
 
 
-def employee_sync(hr: HrSources, previous: DataFrame | None, run_at: datetime) -> DataFrame:
+def employee_sync(hr: HrSources, previous: DataFrame | None, run_at: datetime,
+                  role_flags: str = "self") -> DataFrame:
     """Current profiles stamped with audit times plus tombstones for people
     gone from the source: the complete next version of the collection."""
     spark = hr.personal.sparkSession
     prev = previous if previous is not None else empty_like(spark, EMPLOYEE_RECORD)
-    current = employee_current(hr)
+    current = employee_current(hr, role_flags)
     out = reconcile(current, prev.select(*EMPLOYEE_RECORD.fieldNames()), "partyId",
                     PROFILE_COLUMNS, F.lit(run_text(run_at)))
     return out.select(*EMPLOYEE_RECORD.fieldNames())
@@ -427,8 +447,7 @@ def employee_refresh(hr: HrSources, previous_created: DataFrame, run_at: datetim
     checkpointed once rather than rebuilt for each comparison.
     """
     current = current_profiles(hr, undated_first_order()).checkpoint(eager=True)
-    flagged = flag_reference_exists(current, "coachId", current, "workdayId", "isRelationshipLeader")
-    flagged = flag_reference_exists(flagged, "hrManagerId", current, "workdayId", "isTalentConsultant")
+    flagged = with_role_flags(current, hr.job, "exists")
     run_value = run_timestamp(run_at)
     return stamp_live(flagged, previous_created, "partyId", "createdDate", run_value, PROFILE_COLUMNS,
                       created_cast="timestamp_ntz")

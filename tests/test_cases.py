@@ -365,3 +365,12 @@ def test_scalar_lookup_returns_the_single_value_or_null(spark, data_dir):
                                                       {"Job_Profile_ID": 9, "Job_Family_Group_ID": "z"}])
     got = {r.Worker_ID: r.g for r in lookup_scalar(jobs, fam, "Job_Profile_ID", "Job_Family_Group_ID", "g").collect()}
     assert got == {1: "x", 2: None, 3: None}
+
+
+def test_role_flag_rules_are_selectable(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    src = E.read_hr(spark, root)
+    by_count = E.employee_current(src, role_flags="count")
+    assert by_count.exceptAll(E.employee_current_count_flags_job(spark, root)).isEmpty()
+    with pytest.raises(ValueError):
+        E.employee_current(src, role_flags="other")
