@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     sync.add_argument("--previous", help="previous version; omit for a first load")
     sync.add_argument("--target", required=True)
     sync.add_argument("--run-at")
+    sync.add_argument("--role-flags", choices=employee.ROLE_FLAG_RULES, default="self")
 
     refresh = sub.add_parser("refresh", help="replace the collection with refreshed profiles (no tombstones)")
     refresh.add_argument("--root", required=True)
@@ -70,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stage":
         employee.stage_hr(spark, args.root, args.database, args.buckets)
     elif args.command == "sync":
-        report = employee.sync_employees(spark, args.root, args.target, args.previous, _run_at(args.run_at))
+        report = employee.sync_employees(spark, args.root, args.target, args.previous, _run_at(args.run_at),
+                                         args.role_flags)
         print(json.dumps({"target": report.target, "tombstones": report.tombstones}))
     elif args.command == "refresh":
         rows = employee.employee_refresh(employee.read_hr(spark, args.root),

@@ -309,7 +309,7 @@ def employee_sync(hr: HrSources, previous: DataFrame | None, run_at: datetime,
 
 
 def sync_employees(spark: SparkSession, root: str, target: str, previous_path: str | None,
-                   run_at: datetime = DEFAULT_RUN_AT) -> SyncReport:
+                   run_at: datetime = DEFAULT_RUN_AT, role_flags: str = "self") -> SyncReport:
     """Write the next version of the employee collection to ``target``.
 
     The previous version is read from ``previous_path`` (``None`` for a first
@@ -318,7 +318,7 @@ def sync_employees(spark: SparkSession, root: str, target: str, previous_path: s
     """
     ensure_separate(previous_path, target)
     previous = read_snapshot(spark, previous_path) if previous_path else None
-    rows = employee_sync(read_hr(spark, root), previous, run_at)
+    rows = employee_sync(read_hr(spark, root), previous, run_at, role_flags)
     write_overwrite(rows, target, reads=previous_path)
     tombstones = spark.read.parquet(target).where(F.col("isDeleted")).count()
     log.info("employee sync wrote %s with %d tombstones", target, tombstones)
