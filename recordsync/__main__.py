@@ -31,6 +31,7 @@ def _run_at(text: str | None) -> datetime.datetime:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and print what it wrote."""
     parser = argparse.ArgumentParser(prog="recordsync")
     sub = parser.add_subparsers(dest="command", required=True)
 

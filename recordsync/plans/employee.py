@@ -115,6 +115,7 @@ def read_hr_catalog(spark: SparkSession, database: str) -> HrSources:
 
 
 def snapshot_path(root: str) -> str:
+    """Where the stored employee collection lies below ``root``."""
     return f"{root.rstrip('/')}/employee_snapshot.parquet"
 
 
@@ -198,6 +199,7 @@ def employee_current(hr: HrSources, role_flags: str = "self") -> DataFrame:
 
 
 def employee_current_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per person, self-reference role flags."""
     return employee_current(read_hr(spark, root))
 
 
@@ -218,6 +220,7 @@ def with_count_flags(df: DataFrame, job: DataFrame, key: str = "workdayId") -> D
 
 
 def employee_current_count_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per person, role flags by report count."""
     hr = read_hr(spark, root)
     return with_count_flags(current_profiles(hr), hr.job).select(*PROFILE_COLUMNS)
 
@@ -249,6 +252,7 @@ def hr_manager_caseload_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headcount_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current people per business unit and location."""
     current = current_profiles(read_hr(spark, root))
     return current.groupBy("segment", "location").agg(F.count(F.lit(1)).alias("headcount"))
 
@@ -263,6 +267,7 @@ def employee_addresses_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def role_reference_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per worker record, the job rows naming it as coach and as HR manager."""
     hr = read_hr(spark, root)
     counts = job_reference_counts(hr.job)
     workers = hr.personal.select("Worker_ID")
@@ -326,6 +331,7 @@ def sync_employees(spark: SparkSession, root: str, target: str, previous_path: s
 
 
 def employee_sync_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the sync against the stored collection into a new location and read it back."""
     target = fresh_location(spark, "employee")
     sync_employees(spark, root, target, snapshot_path(root))
     return spark.read.schema(EMPLOYEE_RECORD).parquet(target)
@@ -352,6 +358,7 @@ def employee_sync_summary(hr: HrSources, previous: DataFrame) -> DataFrame:
 
 
 def employee_sync_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """People the sync adds, keeps, brings back, removes and leaves removed."""
     return employee_sync_summary(read_hr(spark, root), read_snapshot(spark, snapshot_path(root)))
 
 
@@ -383,6 +390,7 @@ def changed_fields(current: DataFrame, previous: DataFrame, key: str, columns: l
 
 
 def employee_changed_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per person in source and collection, the fields that changed."""
     current = employee_current(read_hr(spark, root))
     previous = read_snapshot(spark, snapshot_path(root))
     return changed_fields(current, previous, "partyId", [c for c in PROFILE_COLUMNS if c != "partyId"])
@@ -416,6 +424,7 @@ def change_feed(current: DataFrame, previous: DataFrame, key: str, columns: list
 
 
 def employee_change_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """The records the next sync really changes, with their kind of change."""
     current = employee_current(read_hr(spark, root))
     previous = read_snapshot(spark, snapshot_path(root))
     return change_feed(current, previous, "partyId", [c for c in PROFILE_COLUMNS if c != "partyId"])
@@ -431,6 +440,7 @@ def employee_upsert(hr: HrSources, previous: DataFrame, run_at: datetime) -> Dat
 
 
 def employee_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert stamped current profiles into a new version of the collection, read back."""
     previous_path = snapshot_path(root)
     target = fresh_location(spark, "employee-upsert")
     rows = employee_upsert(read_hr(spark, root), read_snapshot(spark, previous_path), DEFAULT_RUN_AT)
@@ -459,6 +469,7 @@ def read_created_dates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def employee_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a collection with refreshed profiles, read back."""
     previous_path = snapshot_path(root)
     target = fresh_location(spark, "employee-refresh")
     rows = employee_refresh(read_hr(spark, root), read_created_dates(spark, previous_path), DEFAULT_RUN_AT)

@@ -17,6 +17,7 @@ from recordsync.sources.readers import read_table
 
 
 def active_jobs(job: DataFrame) -> DataFrame:
+    """Job rows with a worker and an active status."""
     return job.where(F.col("Worker_ID").isNotNull() & F.col("Employee_Status").isin(list(ACTIVE_STATUSES)))
 
 

@@ -55,6 +55,7 @@ def sales_line_totals(docs: DataFrame, item: str = REPORT_ITEM) -> DataFrame:
 
 
 def sales_line_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-line totals of every sale that contains the report item."""
     return sales_line_totals(read_sales(spark, root))
 
 
@@ -97,6 +98,7 @@ def sales_table_copy_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_dedup_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sales documents with each document id once."""
     return dedup_documents(read_sales(spark, root))
 
 
@@ -114,6 +116,7 @@ def sale_totals(docs: DataFrame) -> DataFrame:
 
 
 def sale_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Line count and counted total of every distinct sale."""
     return sale_totals(read_sales(spark, root)).drop("customer_email")
 
 
@@ -137,6 +140,7 @@ def store_day_revenue(totals: DataFrame) -> DataFrame:
 
 
 def sales_daily_store_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, lines and revenue per tidied store and calendar day."""
     return daily_store_revenue(read_sales(spark, root))
 
 
@@ -172,6 +176,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def sales_item_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and distinct sales per tidied item name."""
     lines = distinct_lines(read_sales(spark, root))
     return lines.groupBy("item_name").agg(
         F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").alias("revenue"),
@@ -280,6 +285,7 @@ def store_spellings(docs: DataFrame) -> DataFrame:
 
 
 def store_spellings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usual spelling and spelling counts per store."""
     return store_spellings(read_sales(spark, root))
 
 
