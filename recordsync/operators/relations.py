@@ -57,19 +57,31 @@ def flag_reference_exists(df: DataFrame, ref: str, keys: DataFrame, key: str, na
     return joined.withColumn(name, F.col("_present_key").isNotNull()).drop("_present_key")
 
 
-def role_fan_out(pairs: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
+def pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per key, how many rows ``left.join(right, key)`` has: the product of
+    the two sides' counts, each a partial aggregate, so the join runs on one
+    row per key instead of on the rows themselves."""
+    a = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_a"))
+    b = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_b"))
+    return a.join(b, key).select(key, (F.col("_a") * F.col("_b")).alias("_matches"))
+
+
+def role_fan_out(pairs: DataFrame, key: str, roles: Sequence[str],
+                 counts: DataFrame | None = None) -> DataFrame:
     """Repeat each row once per combination of its role matches.
 
     A row is repeated max(1, m1) x max(1, m2) x ... times, where ``mi`` counts
     the rows of ``pairs`` whose ``key`` equals the row's i-th role column: the
     row count a chain of left joins to ``pairs`` on each role would give, but
-    without materialising those joins.  The repeat count is worked out on the
-    narrow distinct role combinations (a partial aggregate, then one small
-    join per role), so the wide rows are shuffled only once, to pick up
-    their count.
+    without materialising those joins.  ``counts`` (``key, _matches``, as
+    :func:`pair_counts` gives) saves counting ``pairs`` again.  The repeat
+    count is worked out on the narrow distinct role combinations (a partial
+    aggregate, then one small join per role), so the wide rows are shuffled
+    only once, to pick up their count.
     """
-    counts = (pairs.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_matches")))
+    if counts is None:
+        counts = (pairs.where(F.col(key).isNotNull()).groupBy(key)
+                  .agg(F.count(F.lit(1)).alias("_matches")))
     combos = pairs.select(*roles).distinct()
     factors = []
     for i, role in enumerate(roles):

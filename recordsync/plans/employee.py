@@ -21,6 +21,7 @@ from recordsync.operators.dedupe import latest_per_key, spread_rank
 from recordsync.operators.relations import (
     flag_more_than,
     flag_reference_exists,
+    pair_counts,
     reference_counts,
     resolve_roles,
     role_fan_out,
@@ -526,7 +527,7 @@ def directory_rows(hr: HrSources, run_at: datetime, fan_out: bool = True) -> Dat
     pairs = with_count_flags(person_job_pairs(hr), hr.job, key="Worker_ID")
     pairs = pairs.withColumns({f: F.when(F.col(f), "true").otherwise("false") for f in FLAG_COLUMNS})
     if fan_out:
-        pairs = role_fan_out(pairs, "Worker_ID", ROLE_COLUMNS)
+        pairs = role_fan_out(pairs, "Worker_ID", ROLE_COLUMNS, pair_counts(hr.personal, hr.job, "Worker_ID"))
     return pairs.select(*[F.col(src).alias(dst) for src, dst in DIRECTORY_SOURCE],
                         F.lit("").alias("timeInGrade"), run_timestamp(run_at).alias("updatedDate"))
 
@@ -605,7 +606,7 @@ def wide_extract(personal: DataFrame, job: DataFrame, fan_out: bool = True) -> D
     """46 columns for every person-job pair, repeated like the directory."""
     pairs = personal.join(job, "Worker_ID")
     if fan_out:
-        pairs = role_fan_out(pairs, "Worker_ID", ROLE_COLUMNS)
+        pairs = role_fan_out(pairs, "Worker_ID", ROLE_COLUMNS, pair_counts(personal, job, "Worker_ID"))
     pairs = pairs.withColumn("Cohort", F.col("Compensation_Grade_Profile_Descr"))
     return project_list(pairs, WIDE_EXTRACT_SELECT)
 
