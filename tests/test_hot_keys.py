@@ -1,8 +1,8 @@
 """Jobs on tables where one key holds a third of the rows.
 
 The tables are the odd-rows copy with a third of the worker records moved
-onto one invented party id and a third of the job rows pointed at one HR
-manager; results must still equal the reference SQL on the same tables.
+onto one invented party id, a third of the job rows pointed at one HR
+manager and another third at one manager; results must still equal the reference SQL on the same tables.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from recordsync.plans import employee
+from recordsync.plans import employee, reporting
 from tests.oracle import compare, duckdb_over
 
 HOT_PARTY = "hot-party-made-up-for-the-test"
@@ -33,6 +33,8 @@ def hot_root(spark, odd_root, tmp_path_factory):
     job = job.withColumn("Primary_HR_Manager_Supervisory",
                          F.when(F.xxhash64("Business_Title") % 3 == 0, F.lit(hot_manager))
                          .otherwise(F.col("Primary_HR_Manager_Supervisory")))
+    job = job.withColumn("WD_Manager_ID", F.when(F.xxhash64("Business_Title") % 3 == 1, F.lit(hot_manager))
+                         .otherwise(F.col("WD_Manager_ID")))
     personal.coalesce(1).write.parquet(os.path.join(root, "worker_personal.dir"))
     job.coalesce(1).write.parquet(os.path.join(root, "employment_job.dir"))
     for name in ("worker_personal", "employment_job"):
@@ -49,3 +51,11 @@ def test_hot_keys_keep_results_exact(spark, hot_root, name):
     df = getattr(employee, f"{name}_job")(spark, hot_root)
     problem = compare(df, duckdb_over(hot_root), getattr(employee, f"{name.upper()}_SQL"))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ["reporting_chain_depth", "reporting_tree_size", "reporting_cycles",
+                                  "manager_span_of_control"])
+def test_hot_manager_keeps_reporting_exact(spark, hot_root, name):
+    df = getattr(reporting, f"{name}_job")(spark, hot_root)
+    problem = compare(df, duckdb_over(hot_root), getattr(reporting, f"{name.upper()}_SQL"))
+    assert problem is None, problem
