@@ -13,7 +13,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from recordsync.plans import employee, reporting
+from recordsync.plans import employee, reporting, sales
 from tests.oracle import compare, duckdb_over
 
 HOT_PARTY = "hot-party-made-up-for-the-test"
@@ -59,3 +59,27 @@ def test_hot_manager_keeps_reporting_exact(spark, hot_root, name):
     df = getattr(reporting, f"{name}_job")(spark, hot_root)
     problem = compare(df, duckdb_over(hot_root), getattr(reporting, f"{name.upper()}_SQL"))
     assert problem is None, problem
+
+
+@pytest.fixture(scope="module")
+def copied_root(spark, odd_root, tmp_path_factory):
+    """Sales documents where one document's copies are a third of all rows."""
+    root = str(tmp_path_factory.mktemp("copies"))
+    docs = spark.read.parquet(os.path.join(odd_root, "sale_documents.parquet"))
+    one = docs.where(F.col("items").isNotNull()).orderBy("_id").limit(1)
+    copies = one.select("*", F.explode(F.sequence(F.lit(1), F.lit(docs.count() // 2))).alias("_n")).drop("_n")
+    docs.unionByName(copies).repartition(6).write.parquet(os.path.join(root, "sale_documents.dir"))
+    folder = os.path.join(root, "sale_documents.dir")
+    spark.read.parquet(folder).coalesce(1).write.parquet(os.path.join(root, "single.dir"))
+    part = next(f for f in os.listdir(os.path.join(root, "single.dir")) if f.endswith(".parquet"))
+    shutil.move(os.path.join(root, "single.dir", part), os.path.join(root, "sale_documents.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", ["sales_dedup_documents", "sale_totals", "sales_daily_store_revenue",
+                                  "sales_item_revenue", "sales_customer_spend", "sales_document_validation",
+                                  "store_distinct_customers", "sales_top_items_per_store"])
+def test_a_large_group_of_copies_keeps_sales_exact(spark, copied_root, name):
+    df = getattr(sales, f"{name}_job")(spark, copied_root)
+    problem = compare(df, duckdb_over(copied_root), getattr(sales, f"{name.upper()}_SQL"))
+    assert problem is None, problem
