@@ -1,6 +1,6 @@
 """Command-line entry point for the scheduled jobs.
 
-    spark-submit --py-files recordsync.zip -m recordsync sync \\
+    spark-submit --py-files recordsync.zip recordsync/__main__.py sync \\
         --root /data/hr --previous /data/employee/v41 --target /data/employee/v42
 
 Every command reads the source tables as ``<root>/<table>.parquet``.  Run
