@@ -86,3 +86,13 @@ def test_recommendations_beat_chance_on_held_out_purchases(spark, data_dir):
     short = per.join(known, "customer_email").where(
         F.col("n") < F.least(F.lit(recommend.TOP_ITEMS), F.lit(items) - F.col("k")))
     assert short.count() == 0
+
+
+def test_recommendation_ranks_are_dense_and_bounded(spark, data_dir):
+    recs = recommend.item_recommendations_job(spark, os.path.join(data_dir, "sf0.001"))
+    per = recs.groupBy("customer_email").agg(F.count(F.lit(1)).alias("n"), F.min("rank").alias("lo"),
+                                             F.max("rank").alias("hi"),
+                                             F.count_distinct("item_name").alias("items"))
+    bad = per.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("items") != F.col("n"))
+                    | (F.col("n") > recommend.TOP_ITEMS))
+    assert per.count() > 0 and bad.isEmpty()
