@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.tables import corpus_table, stored
-from recordsync.llm.text import NON_BLANK, anchors, mixed, spans_code, windows, words
+from recordsync.llm.text import NON_BLANK, edges, windows, words
 
 NODE_WORDS = 8
 #: A document without an id counts as the last one.
@@ -30,21 +30,16 @@ _LAST = (1 << 63) - 1
 
 
 def _edges(window: int):
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each edge covers the windows that start at words ``first`` to ``last``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words(batch.column(2), NON_BLANK):
-                at, first, last = anchors(w.code, w.room(window), window, NODE_WORDS)
-                row = np.searchsorted(w.bounds, first, "right") - 1
-                start = w.bounds[row]
-                rows = pa.array(row + w.first)
-                path = [spans_code(x, first, last + window).view(np.int64) for x in (w.code, mixed(w.code + np.uint64(1)))]
+                found = edges(w.code, w.bounds, window, NODE_WORDS)
+                row = pa.array(found.row + w.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((first - start).astype(np.int32)),
-                     pa.array((last - start).astype(np.int32)),
-                     pa.array(windows(w.code, NODE_WORDS)[at].view(np.int64) if len(at) else [], pa.int64()),
-                     *map(pa.array, path)], names=["doc", "mark", "first", "last", "node", "path", "path2"])
-    return edges
+                    [batch.column(0).take(row), batch.column(1).take(row),
+                     *map(pa.array, (found.first, found.last, found.node, found.path))],
+                    names=["doc", "mark", "first", "last", "node", "path"])
+    return rows
 
 
 def _windows(window: int):
@@ -66,23 +61,22 @@ def _windows(window: int):
 def repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     """(doc, mark, first, end): spans of words of ``rows`` (doc, mark, text) whose
     windows all start in a row with a smaller ``doc`` too."""
-    edges = stored(rows.mapInArrow(_edges(window), "doc long, mark long, first int, last int, node long, path long, path2 long"), "edges")
+    found = stored(rows.mapInArrow(_edges(window), "doc long, mark long, first int, last int, node long, path long"), "edges")
 
     def shared(df: DataFrame, *key: str) -> DataFrame:
         """Keys of ``df`` that several documents have, with the smallest one."""
         return df.groupBy(*key).agg(F.min("doc").alias("origin"), F.max("doc").alias("_most")).where("origin < _most").drop("_most")
 
-    edges = stored(edges.join(shared(edges, "node").select("node"), "node"), "shared-edges")
-    paths = edges.join(shared(edges, "path", "path2"), ["path", "path2"], "left")
-    edges = stored(paths.select("doc", "mark", "first", "last", "node", F.coalesce(F.col("origin") < F.col("doc"), F.lit(False)).alias("settled")),
-                   "paths")
-    branching = edges.where("not settled")
+    found = stored(found.join(shared(found, "node").select("node"), "node"), "shared-edges")
+    found = stored(found.join(shared(found, "node", "path"), ["node", "path"], "left").select(
+        "doc", "mark", "first", "last", "node", F.coalesce(F.col("origin") < F.col("doc"), F.lit(False)).alias("settled")), "paths")
+    branching = found.where("not settled")
     branching = branching.join(shared(branching, "node").select("node"), "node")
     places = branching.groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
     texts = rows.dropDuplicates(["doc", "mark"]).join(places, ["doc", "mark"]).select("doc", "mark", "text", "edges")
-    found = stored(texts.mapInArrow(_windows(window), "doc long, mark long, first int, code long, code2 long"), "windows")
-    late = found.join(shared(found, "code", "code2"), ["code", "code2"]).where("origin < doc")
-    return (edges.where("settled").select("doc", "mark", "first", (F.col("last") + window).alias("end"))
+    open_ = stored(texts.mapInArrow(_windows(window), "doc long, mark long, first int, code long, code2 long"), "windows")
+    late = open_.join(shared(open_, "code", "code2"), ["code", "code2"]).where("origin < doc")
+    return (found.where("settled").select("doc", "mark", "first", (F.col("last") + window).alias("end"))
             .unionByName(late.select("doc", "mark", "first", (F.col("first") + window).alias("end"))))
 
 

@@ -43,11 +43,15 @@ class Words:
 
     def room(self, n: int) -> np.ndarray:
         """For each word, whether ``n`` words of its row start there."""
-        fits = np.ones(len(self.code), bool)
-        for k in range(1, n):
-            cut = self.bounds[1:] - k
-            fits[cut[cut >= self.bounds[:-1]]] = False
-        return fits
+        return room(self.bounds, n)
+
+
+def room(bounds: np.ndarray, n: int) -> np.ndarray:
+    """For each item, whether ``n`` items of its row start there."""
+    change = np.zeros(int(bounds[-1]) + 1, np.int32)
+    np.add.at(change, np.maximum(bounds[:-1], bounds[1:] - n + 1), 1)
+    np.add.at(change, bounds[1:], -1)
+    return np.cumsum(change[:-1]) == 0
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -88,6 +92,11 @@ def spans_code(values: np.ndarray, start: np.ndarray, end: np.ndarray, table: np
     return mixed(out)
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fingerprint for each byte."""
+    return _BYTE_CODES[data]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the rows' bounds in them; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -175,3 +184,26 @@ def anchors(code: np.ndarray, fits: np.ndarray, n: int, k: int) -> tuple[np.ndar
     ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))
     begin, end = np.append(0, ends + 1)[:len(start)], np.append(ends, len(start) - 1)[:len(start)]
     return anchor[begin], start[begin], start[end]
+
+
+@dataclass
+class Edges:
+    """Runs of ``n`` items that share an anchor: of row ``row``, those that start
+    at its items ``first`` to ``last``.  ``node`` is the anchor's fingerprint and
+    ``path`` that of all items from ``first`` to the end of the last run."""
+
+    row: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    anchor: np.ndarray
+    node: np.ndarray
+    path: np.ndarray
+
+
+def edges(code: np.ndarray, bounds: np.ndarray, n: int, k: int) -> Edges:
+    at, first, last = anchors(code, room(bounds, n), n, k)
+    row = np.searchsorted(bounds, first, "right") - 1
+    start = bounds[row]
+    node = windows(code, k)[at] if len(at) else np.empty(0, np.uint64)
+    return Edges(row, (first - start).astype(np.int32), (last - start).astype(np.int32), (at - start).astype(np.int32),
+                 node.view(np.int64), spans_code(code, first, last + n).view(np.int64))
