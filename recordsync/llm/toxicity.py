@@ -120,6 +120,12 @@ def scored(df: DataFrame, model: DataFrame, text_col: str = "text", score_col: s
     return df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("_text")).mapInArrow(score, schema)
 
 
+def without_toxic(df: DataFrame, model: DataFrame, most: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` that score below ``most``, with all their columns."""
+    score = max(df.columns, key=len) + "_score"  # longer than any other name
+    return scored(df, model, text_col, score).where(F.col(score) < most).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def held_out(doc_id: Column) -> Column:
     """The fifth of the documents that training never sees."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
