@@ -27,32 +27,51 @@ from recordsync.llm.tables import corpus_table
 from recordsync.llm.tokens import encoder, tokenizer_file
 
 PIECES_PER_SHARE = 60_000
+_LEVELS = 3
 
 
-def best_fit(lengths: np.ndarray, room: tuple[float, float, float],
+def best_fit(lengths: np.ndarray, room: tuple[int, int, int],
              weights: tuple[float, float, float] = (1.0, 0.01, 0.01)) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, for ``room`` in tokens,
-    documents and attention cost."""
-    full, scale = np.array(room, float), np.array(weights) / np.array(room, float)
-    free = np.empty((len(lengths), 3))  # of open sequences
-    names = np.empty(len(lengths), np.int64)
+    documents and attention cost.
+
+    Open sequences are listed by their free tokens.  The norm is taken over the
+    first one that fits at each of the ``_LEVELS`` nearest numbers of free tokens.
+    """
+    free, documents, cost = [], [], []  # by sequence
+    open_: list[list[int]] = [[] for _ in range(room[0] + 1)]
+    used = 0  # bit i: some open sequence has i free tokens
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    n_open, n_all, least = 0, 0, lengths.min(initial=0)
+    sizes = lengths.tolist()
     for i in np.argsort(-lengths, kind="stable").tolist():
-        need = np.array([lengths[i], 1.0, float(lengths[i]) ** 2])
-        left = free[:n_open] - need
-        norm = np.where((left >= 0).all(axis=1), np.square(left * scale).sum(axis=1), np.inf)
-        at = int(norm.argmin()) if n_open else -1
-        if at < 0 or norm[at] == np.inf:
-            if (need > full).any():
-                raise ValueError(f"a piece of {lengths[i]} tokens fits in no sequence")
-            at, n_open = n_open, n_open + 1
-            free[at], names[at], n_all = full, n_all, n_all + 1
-        sequence[i], offset[i] = names[at], full[0] - free[at, 0]
-        free[at] -= need
-        if free[at, 0] < least or free[at, 1] < 1:  # nothing more can fit
-            n_open -= 1
-            free[at], names[at] = free[n_open], names[n_open]
+        size = sizes[i]
+        if size > room[0] or size * size > room[2] or room[1] < 1:
+            raise ValueError(f"a piece of {size} tokens fits in no sequence")
+        level, bits, fits = size - 1, used >> size, []
+        while bits and len(fits) < _LEVELS:
+            step = (bits & -bits).bit_length()
+            level, bits = level + step, bits >> step
+            at = next((x for x in reversed(open_[level]) if documents[x] and cost[x] >= size * size), None)
+            if at is not None:
+                left = (level - size, documents[at] - 1, cost[at] - size * size)
+                fits.append((sum((w * x / full) ** 2 for w, x, full in zip(weights, left, room)), at))
+        if fits:
+            at = min(fits)[1]
+            open_[free[at]].remove(at)
+            if not open_[free[at]]:
+                used &= ~(1 << free[at])
+        else:
+            at = len(free)
+            free.append(room[0])
+            documents.append(room[1])
+            cost.append(room[2])
+        sequence[i], offset[i] = at, room[0] - free[at]
+        free[at] -= size
+        documents[at] -= 1
+        cost[at] -= size * size
+        if free[at] and documents[at]:
+            open_[free[at]].append(at)
+            used |= 1 << free[at]
     return sequence, offset
 
 

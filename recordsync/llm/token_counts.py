@@ -32,7 +32,7 @@ class PieceCounter(dict):
     another character, texts are counted in blank-led segments; the frequent
     short ones are kept."""
 
-    def __init__(self, pieces: dict[str, float], most: int = 1_000_000):
+    def __init__(self, pieces: dict[str, float], most: int = 1_500_000):
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
             if BLANK in piece.lstrip(BLANK):
@@ -43,9 +43,7 @@ class PieceCounter(dict):
 
     def __missing__(self, segment: str) -> int:
         n = self.viterbi(segment)
-        if len(segment) <= 32:
-            if len(self) >= self.most:
-                self.clear()
+        if len(segment) <= 32 and len(self) < self.most:  # frequent segments come early
             self[segment] = n
         return n
 

@@ -35,9 +35,7 @@ class _Pieces(dict):
             ids = self[first] + b"".join([self.bare[x] for x in others])
         else:
             ids = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= 32:
-            if len(self) >= self.most:
-                self.clear()
+        if len(piece) <= 32 and len(self) < self.most:  # frequent pieces come early
             self[piece] = ids
         return ids
 
@@ -46,7 +44,7 @@ class Encoder:
     """``encode(text)`` gives the ids of ``Tokenizer.encode(text,
     add_special_tokens=False)`` as little-endian 32-bit integers."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_400_000):
         tokenizer = Tokenizer.from_file(path)
         self.bare = _Pieces(tokenizer, "", 100_000)
         self.spaced = _Pieces(tokenizer, " ", most)
