@@ -11,30 +11,46 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _NEIGHBOURS = re.compile(r"\s\s")
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: A token also ends where a Latin letter meets an ASCII non-letter, and starts
 #: where a letter follows a single line feed.
 _INNER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[\x00-@\[-`{-\x7f])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ɏ])")
 
 
+#: Byte-level vocabularies write each byte as a visible character: itself, or the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip(sorted(set(range(256)) - _VISIBLE), range(256, 512)))
+
+
 class _Pieces(dict):
     """Piece -> its ids as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer: Tokenizer, lead: str, most: int):
         self.tokenizer, self.lead, self.most = tokenizer, lead, most
-        self.bare = self
+        self.bare, self.model = self, tokenizer.model
+        normalizer = tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        drops_blanks = tokenizer.encode(" a", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
+        self.letters_lead = "" if drops_blanks else lead
+
+    def ids(self, piece: str) -> list[int]:
+        if _LETTERS.fullmatch(piece):  # one word: the vocabulary's merges are all it takes
+            word = self.letters_lead + (piece.lower() if self.lower else piece)
+            return [x.id for x in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        return self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids
 
     def __missing__(self, piece: str) -> bytes:
         first, *others = _INNER.split(piece)
         if others:
             ids = self[first] + b"".join([self.bare[x] for x in others])
         else:
-            ids = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.ids(piece)).tobytes()
         if len(piece) <= 32 and len(self) < self.most:  # frequent pieces come early
             self[piece] = ids
         return ids
