@@ -1,27 +1 @@
 """Column expressions shared by the jobs."""
-
-from recordsync.functions.columns import (
-    TEXT_TIME_FORMAT,
-    case_when,
-    fill_null,
-    flag_equal,
-    hierarchy_path,
-    line_total,
-    run_text,
-    run_timestamp,
-    timestamp_text,
-    tidy,
-)
-
-__all__ = [
-    "TEXT_TIME_FORMAT",
-    "case_when",
-    "fill_null",
-    "flag_equal",
-    "hierarchy_path",
-    "line_total",
-    "run_text",
-    "run_timestamp",
-    "timestamp_text",
-    "tidy",
-]

@@ -16,20 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def case_when(condition: Column, yes, no) -> Column:
-    """Two-way choice; a NULL condition gives ``no``."""
-    return F.when(condition, yes).otherwise(no)
-
-
-def fill_null(column: Column | str, value) -> Column:
-    """``column``, or ``value`` where it is NULL.
-
-    ``coalesce`` is used rather than ``fillna``: ``fillna`` with text silently
-    skips columns of other types such as timestamps.
-    """
-    return F.coalesce(_col(column), value if isinstance(value, Column) else F.lit(value))
-
-
 def run_text(run_at: datetime) -> str:
     """A run time as stored text with six fraction digits."""
     return run_at.strftime("%Y-%m-%d %H:%M:%S.%f")
@@ -46,11 +32,6 @@ def run_timestamp(run_at: datetime | None = None) -> Column:
     return F.lit(run_text(run_at)).cast("timestamp_ntz")
 
 
-def timestamp_text(column: Column | str) -> Column:
-    """A timestamp as text with six fraction digits."""
-    return F.date_format(_col(column), TEXT_TIME_FORMAT)
-
-
 def flag_equal(left: Column | str, right: Column | str) -> Column:
     """True when both sides hold the same value; NULL on either side is false."""
     return F.coalesce(_col(left) == _col(right), F.lit(False))

@@ -29,21 +29,6 @@ def ranked_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(window))
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   name: str = "position") -> DataFrame:
-    """Every row after the first for its key, with its place from 2 on."""
-    return ranked_rows(df, keys, order, name).where(F.col(name) > 1)
-
-
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key; which one is left open.
-
-    Planned as an aggregate with a map-side partial step, so repeated copies
-    collapse before the shuffle.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def spread_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Every row with its 1-based place in ``order`` within its key, without

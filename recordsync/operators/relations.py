@@ -24,11 +24,6 @@ def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(key), key, "left_semi")
 
 
-def attach_details(df: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """One-to-many left join bringing in detail columns."""
-    return df.join(details, key, "left")
-
-
 def reference_counts(edges: DataFrame, refs: dict[str, str], id_name: str = "id") -> DataFrame:
     """Per referenced id, how many rows name it in each reference column.
 
@@ -119,10 +114,11 @@ def lookup_scalar(df: DataFrame, lookup: DataFrame, key: str, value: str, name:
     row asks for fails the query, as a scalar subquery would."""
     single = lookup.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias("_v"))
     joined = df.join(single, key, "left")
-    checked = F.when(F.col("_n") > 1, F.raise_error(
+    # A filter, unlike a column, stays in the plan whichever columns are read.
+    single_valued = F.when(F.col("_n") > 1, F.raise_error(
         F.concat(F.lit(f"lookup {key} has more than one {value} for "), F.col(key).cast("string")))
-    ).otherwise(F.col("_v"))
-    return joined.withColumn(name, checked).drop("_n", "_v")
+    ).otherwise(F.lit(True))
+    return joined.where(single_valued).withColumn(name, F.col("_v")).drop("_n", "_v")
 
 
 def lookup_first(lookup: DataFrame, key: str, where: Column, order: Sequence[Column]) -> DataFrame:

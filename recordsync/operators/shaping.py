@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]] | dict[str, str]) -> DataFrame:
-    """Select source columns under new names, in the given order."""
-    pairs = mapping.items() if isinstance(mapping, dict) else mapping
-    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
-
-
 def unique_names(names: Iterable[str]) -> list[str]:
     """Drop repeated names, compared ignoring case; the first spelling stays."""
     seen: set[str] = set()
@@ -35,26 +29,6 @@ def project_list(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[F.col(n).alias(n) for n in unique_names(names)])
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows where ``column`` has a value (pushed to the scan)."""
-    return df.where(F.col(column).isNotNull())
-
-
-def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Keep rows whose ``column`` equals one of ``values`` exactly; NULL drops."""
-    return df.where(F.col(column).isin(list(values)))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Keep rows equal to a literal; NULL never matches."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def with_constants(df: DataFrame, values: dict) -> DataFrame:
-    """Add literal columns."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
 def count_non_null(df: DataFrame) -> DataFrame:
     """Per column, the number of rows where it has a value.
 

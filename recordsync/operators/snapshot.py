@@ -8,37 +8,29 @@ stopped run is simply run again.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def assert_key(df: DataFrame, keys: Sequence[str], what: str = "rows",
-               carrier: str | None = None) -> DataFrame:
+def assert_key(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:
     """Fail the query if a key is NULL or repeated; rows pass unchanged.
 
-    The check runs inside the plan, on a window partitioned by the key, and
-    rides on ``carrier`` (by default the first non-key column).  The key
-    columns stay untouched, so a later join or write on the key reuses the
-    window's partitioning: the check costs no extra shuffle and no extra pass.
+    The check runs inside the plan, on a window partitioned by the key, so a
+    later join or write on the key reuses the window's partitioning: it costs no
+    extra shuffle and no extra pass.  It is a filter, which stays in the plan
+    whichever columns are read.
     """
     keys = list(keys)
-    if carrier is None:
-        carrier = next((c for c in df.columns if c not in keys), keys[0])
-    window = Window.partitionBy(*keys)
-    bad_null = F.lit(False)
+    bad = F.col("_key_rows") > 1
     for k in keys:
-        bad_null = bad_null | F.col(k).isNull()
+        bad = bad | F.col(k).isNull()
     message = F.concat(F.lit(f"{what}: NULL or repeated key ("),
                        F.concat_ws(",", *[F.col(k).cast("string") for k in keys]), F.lit(")"))
-    checked = df.withColumn("_key_rows", F.count(F.lit(1)).over(window))
-    return (checked.withColumn(carrier, F.when(bad_null | (F.col("_key_rows") > 1), F.raise_error(message))
-                               .otherwise(F.col(carrier)))
-            .drop("_key_rows"))
+    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).drop("_key_rows")
 
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:
@@ -46,10 +38,28 @@ def empty_like(spark, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _norm(path: str) -> str:
-    parsed = urlparse(path)
-    local = parsed.path if parsed.scheme in ("", "file") else path
-    return os.path.normpath(local).rstrip("/") + "/"
+def _located(path: str):
+    """The path's file system and its full form there: scheme, host and absolute
+    path, so that every spelling of one location compares equal."""
+    spark = SparkSession.active()
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(plain)
+
+
+def ensure_complete(path: str) -> None:
+    """Refuse a folder whose last write did not finish.
+
+    A failed or running overwrite leaves an empty or partial folder without the
+    marker that Spark's committer writes last; taken as the previous version,
+    it would lose the history of every missing record.
+    """
+    system, full = _located(path)
+    if not system.exists(full):
+        raise FileNotFoundError(f"PATH_NOT_FOUND: no snapshot at {path!r}")
+    marker = SparkSession.active()._jvm.org.apache.hadoop.fs.Path(full, "_SUCCESS")
+    if system.getFileStatus(full).isDirectory() and not system.exists(marker):
+        raise ValueError(f"the snapshot at {path!r} was not written to its end")
 
 
 def ensure_separate(previous: str | None, target: str) -> None:
@@ -60,7 +70,7 @@ def ensure_separate(previous: str | None, target: str) -> None:
     """
     if previous is None:
         return
-    a, b = _norm(previous), _norm(target)
+    a, b = (_located(x)[1].toString().rstrip("/") + "/" for x in (previous, target))
     if a.startswith(b) or b.startswith(a):
         raise ValueError(f"target {target!r} overlaps the previous snapshot {previous!r}")
 
@@ -98,7 +108,7 @@ def reconcile(current: DataFrame, previous: DataFrame, key: str, columns: Sequen
     unique keys; the check is folded into the join's partitioning.
     """
     prev_cols = [c for c in columns if c != key] + ["createdDate"]
-    prev = assert_key(previous, [key], "previous snapshot", carrier="createdDate").select(
+    prev = assert_key(previous, [key], "previous snapshot").select(
         F.col(key), *[F.col(c).alias(f"_p_{c}") for c in prev_cols])
     cur = current.select(*[F.col(c) for c in columns]).withColumn("_live", F.lit(True))
     joined = cur.join(prev, key, "full_outer")

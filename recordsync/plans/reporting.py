@@ -31,7 +31,7 @@ def manager_edges(job: DataFrame) -> DataFrame:
 
 def reporting_chain_depth_job(spark: SparkSession, root: str) -> DataFrame:
     """Per worker with an active job: links to the top of their chain and that top."""
-    edges = manager_edges(read_table(spark, root, "employment_job"))
+    edges = manager_edges(read_table(spark, root, "employment_job")).checkpoint()
     tops = chain_tops(edges)
     return edges.select("node").join(tops, "node").select(
         F.col("node").alias("worker_id"), F.col("depth").cast("int").alias("depth"),
@@ -40,7 +40,7 @@ def reporting_chain_depth_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_tree_size_job(spark: SparkSession, root: str) -> DataFrame:
     """Per manager: direct reports and all distinct workers reporting up to them."""
-    edges = manager_edges(read_table(spark, root, "employment_job"))
+    edges = manager_edges(read_table(spark, root, "employment_job")).checkpoint()
     totals = reached_from(edges)
     direct = (edges.where(F.col("parent").isNotNull())
               .groupBy(F.col("parent").alias("manager_id")).agg(F.count(F.lit(1)).alias("direct")))
@@ -50,7 +50,7 @@ def reporting_tree_size_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_cycles_job(spark: SparkSession, root: str) -> DataFrame:
     """Workers whose reporting line loops back to themselves, with the loop length."""
-    edges = manager_edges(read_table(spark, root, "employment_job"))
+    edges = manager_edges(read_table(spark, root, "employment_job")).checkpoint()
     cycles = reporting_cycles_of(edges)
     return cycles.select(F.col("node").alias("worker_id"), F.col("cycle_length").cast("int"))
 

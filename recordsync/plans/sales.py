@@ -246,6 +246,9 @@ def sales_document_checks(docs: DataFrame) -> DataFrame:
     def n(cond):
         return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
+    def lines(found):
+        return F.coalesce(F.sum(F.when(F.col("items").isNotNull(), F.size(found))), F.lit(0)).cast("bigint")
+
     incomplete = F.filter("items", lambda e: e["name"].isNull() | e["price"].isNull() | e["quantity"].isNull())
     zero = F.filter("items", lambda e: e["quantity"] == 0)
     doc_counts = docs.agg(
@@ -255,8 +258,8 @@ def sales_document_checks(docs: DataFrame) -> DataFrame:
         n(F.col("customer").isNull()).alias("null_customer"),
         n(F.col("items").isNull()).alias("null_items"),
         n(F.size("items") == 0).alias("empty_items"),
-        F.coalesce(F.sum(F.size(incomplete)), F.lit(0)).cast("bigint").alias("incomplete_lines"),
-        F.coalesce(F.sum(F.size(zero)), F.lit(0)).cast("bigint").alias("zero_quantity_lines"),
+        lines(incomplete).alias("incomplete_lines"),
+        lines(zero).alias("zero_quantity_lines"),
     )
     spellings = (docs.where(F.col("storeLocation").isNotNull()).groupBy("storeLocation")
                  .agg(F.count(F.lit(1)).alias("rows")).withColumn("store", tidy("storeLocation")))

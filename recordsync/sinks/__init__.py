@@ -1,12 +1 @@
 """Writers: append, overwrite, keyed upsert, managed table, JSON export."""
-
-from recordsync.sinks.writers import (
-    export_json,
-    write_bucketed,
-    write_append,
-    write_overwrite,
-    write_table,
-    write_upsert,
-)
-
-__all__ = ["export_json", "write_bucketed", "write_append", "write_overwrite", "write_table", "write_upsert"]

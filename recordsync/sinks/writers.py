@@ -1,4 +1,4 @@
-"""Sinks.  Each runs exactly one Spark job; none collects rows to the driver.
+"""Sinks.  None collects rows to the driver.
 
 File-based writes go through Spark's output committer: task files become
 visible only when the whole job commits, so a lost executor or a stopped job
@@ -36,8 +36,13 @@ def write_upsert(df: DataFrame, previous: DataFrame, target: str, keys: Sequence
     """Write ``previous`` with rows replaced or inserted by key to a new location.
 
     File formats have no in-place ``MERGE``; the merged version is the
-    previous rows without the new keys plus the new rows, written once.
+    previous rows without the new keys plus the new rows, written once.  The
+    new keys are checked first, so that a NULL or repeated one leaves what the
+    target holds untouched.
     """
+    bad = df.groupBy(*keys).count().where(" or ".join(["count > 1", *(f"`{k}` is null" for k in keys)])).first()
+    if bad:
+        raise ValueError(f"new rows: NULL or repeated key {bad[:-1]}")
     write_overwrite(upsert_rows(previous, df, keys), target, fmt, reads=reads)
 
 

@@ -1,23 +1 @@
 """Readers: tables by path or catalog name, JDBC, delimited text, documents."""
-
-from recordsync.sources.readers import (
-    read_table,
-    scan_delimited,
-    scan_documents,
-    scan_documents_projected,
-    scan_jdbc,
-    scan_path,
-    scan_table,
-    sql_over_views,
-)
-
-__all__ = [
-    "read_table",
-    "scan_delimited",
-    "scan_documents",
-    "scan_documents_projected",
-    "scan_jdbc",
-    "scan_path",
-    "scan_table",
-    "sql_over_views",
-]

@@ -148,6 +148,9 @@ def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTa
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.applied_batch(batch.sparkSession):
+            # Published before the last stop.  Reading it still brings the
+            # stream's state up to this batch, which the next one starts from.
+            batch.write.format("noop").mode("overwrite").save()
             return
         delta = store_day_revenue(batch)
         if table.exists(batch.sparkSession):

@@ -142,17 +142,17 @@ def test_sync_refuses_target_over_previous(spark, data_dir, workdir):
     before = spark.read.parquet(previous).count()
     for target in (previous, os.path.join(previous, "inner")):
         with pytest.raises(ValueError):
-            E.sync_employees(spark, root, target, previous)
+            E.sync_employees(spark, root, target, previous, E.DEFAULT_RUN_AT)
     assert spark.read.parquet(previous).count() == before
 
 
 def test_sync_reports_tombstones_and_reruns_identically(spark, data_dir, workdir):
     root = os.path.join(data_dir, "sf0.001")
     target = os.path.join(workdir, "out")
-    report = E.sync_employees(spark, root, target, E.snapshot_path(root))
+    report = E.sync_employees(spark, root, target, E.snapshot_path(root), E.DEFAULT_RUN_AT)
     first = sorted(spark.read.parquet(target).collect())
     assert report.tombstones == sum(1 for r in first if r.isDeleted)
-    E.sync_employees(spark, root, target, E.snapshot_path(root))
+    E.sync_employees(spark, root, target, E.snapshot_path(root), E.DEFAULT_RUN_AT)
     assert sorted(spark.read.parquet(target).collect()) == first
     keys = [r.partyId for r in first]
     assert len(keys) == len(set(keys))
@@ -353,7 +353,7 @@ def test_sync_fails_when_the_previous_snapshot_cannot_be_read(spark, data_dir, w
     root = os.path.join(data_dir, "sf0.001")
     missing = os.path.join(workdir, "no-such-snapshot")
     with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
-        E.sync_employees(spark, root, os.path.join(workdir, "out"), missing)
+        E.sync_employees(spark, root, os.path.join(workdir, "out"), missing, E.DEFAULT_RUN_AT)
     assert not os.path.exists(os.path.join(workdir, "out"))
 
 
