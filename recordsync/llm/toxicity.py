@@ -54,13 +54,17 @@ class Ftrl:
         self.bias -= 0.01 * step
 
     @classmethod
-    def trained(cls, texts: pa.Array, labels: np.ndarray, epochs: int = 2, **settings: float) -> Ftrl:
+    def trained(cls, batches: Iterator[tuple[pa.Array, np.ndarray]], epochs: int = 2, **settings: float) -> Ftrl:
+        """A model of (texts, labels); only the texts' features are held."""
         model, rows = cls(**settings), []
-        for w in words(texts, ALPHANUMERIC, lower=True):
-            at = places(w)
-            rows += [np.unique(at[a:b]) for a, b in zip(w.bounds, w.bounds[1:])]
+        for texts, labels in batches:
+            found = []
+            for w in words(texts, ALPHANUMERIC, lower=True):
+                at = places(w).astype(np.int32)
+                found += [np.unique(at[a:b]) for a, b in zip(w.bounds, w.bounds[1:])]
+            rows += zip(found, labels.tolist())
         for _ in range(epochs):
-            for at, label in zip(rows, labels):
+            for at, label in rows:
                 model.learn(at[at > 0], label)
         return model
 
@@ -74,10 +78,7 @@ def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", t
     comes back: every score is then one half.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())]))
-        rows = rows.combine_chunks()
-        model = Ftrl.trained(rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string()),
-                             rows["label"].to_numpy(), alpha=ALPHA, l1=L1)
+        model = Ftrl.trained(((x.column(0), x.column(1).to_numpy()) for x in batches), alpha=ALPHA, l1=L1)
         weights = model.weights()
         weights[0] = model.bias
         at = np.flatnonzero(weights)
