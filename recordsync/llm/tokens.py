@@ -60,7 +60,7 @@ class Encoder:
     """``encode(text)`` gives the ids of ``Tokenizer.encode(text,
     add_special_tokens=False)`` as little-endian 32-bit integers."""
 
-    def __init__(self, path: str, most: int = 1_400_000):
+    def __init__(self, path: str, most: int = 1_390_000):  # a dict doubles its room at 1,398,101
         tokenizer = Tokenizer.from_file(path)
         self.bare = _Pieces(tokenizer, "", 100_000)
         self.spaced = _Pieces(tokenizer, " ", most)
