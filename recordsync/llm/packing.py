@@ -80,18 +80,20 @@ def token_pieces(df: DataFrame, tokenizer: str, end_id: int, most: int,
     """Each document's token ids and ``end_id``, in pieces of ``most`` tokens
     after a first one that may be shorter.  A null text is empty."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows: list[tuple] = []
-            for row_id, text in zip(*batch.columns):
-                row_id, ids = row_id.as_py(), encode(text.as_py() or "") + end
-                n = len(ids) // 4
-                cuts = [0, *range((n - 1) % most + 1, n + 1, most)]
-                rows += [(row_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if i == 1 else pa.int64())
-                                              for i, x in enumerate(zip(*rows))] if rows else
-                                             [pa.array([], pa.int32() if i == 1 else pa.int64()) for i in range(5)],
-                                             names=[id_col, "piece", "start", "length", "ids_crc32"])
+        end = np.array([end_id], "<u4").tobytes()
+        with encoder(tokenizer) as held:
+            encode = held.encode
+            for batch in batches:
+                rows: list[tuple] = []
+                for row_id, text in zip(*batch.columns):
+                    row_id, ids = row_id.as_py(), encode(text.as_py() or "") + end
+                    n = len(ids) // 4
+                    cuts = [0, *range((n - 1) % most + 1, n + 1, most)]
+                    rows += [(row_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if i == 1 else pa.int64())
+                                                  for i, x in enumerate(zip(*rows))] if rows else
+                                                 [pa.array([], pa.int32() if i == 1 else pa.int64()) for i in range(5)],
+                                                 names=[id_col, "piece", "start", "length", "ids_crc32"])
 
     return (df.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
             .mapInArrow(pieces, f"`{id_col}` long, piece int, start long, length long, ids_crc32 long"))

@@ -136,21 +136,23 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, wid
     table gives a folder without token files.
     """
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, struct.pack("<I", end_id)
-        place = TaskContext.get().partitionId() << 32
-        ids: list[int | None] = []
-        tokens: list[bytes] = []
-        size = 0
-        for batch in batches:
-            for row_id, text in zip(*batch.columns):
-                ids.append(row_id.as_py())
-                tokens.append(encode(text.as_py() or "") + end)
-                size += len(tokens[-1]) // 4
-                if size >= ids_per_file:
-                    yield pa.RecordBatch.from_pydict({"content": [file_bytes(ids, tokens, width, place)]})
-                    ids, tokens, size, place = [], [], 0, place + 1
-        if ids:
-            yield pa.RecordBatch.from_pydict({"content": [file_bytes(ids, tokens, width, place)]})
+        end = struct.pack("<I", end_id)
+        with encoder(tokenizer) as held:
+            encode = held.encode
+            place = TaskContext.get().partitionId() << 32
+            ids: list[int | None] = []
+            tokens: list[bytes] = []
+            size = 0
+            for batch in batches:
+                for row_id, text in zip(*batch.columns):
+                    ids.append(row_id.as_py())
+                    tokens.append(encode(text.as_py() or "") + end)
+                    size += len(tokens[-1]) // 4
+                    if size >= ids_per_file:
+                        yield pa.RecordBatch.from_pydict({"content": [file_bytes(ids, tokens, width, place)]})
+                        ids, tokens, size, place = [], [], 0, place + 1
+            if ids:
+                yield pa.RecordBatch.from_pydict({"content": [file_bytes(ids, tokens, width, place)]})
 
     order = F.col(id_col).asc_nulls_last()
     (df.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))

@@ -8,10 +8,13 @@ piece only once.
 
 from __future__ import annotations
 
-import functools
+import gc
 import os
 import re
+import threading
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from tokenizers import Tokenizer
 
@@ -74,11 +77,34 @@ class Encoder:
         return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """This worker's encoder for a vocabulary file; workers serve many tasks."""
+_encoders: dict[str, Encoder] = {}
+_releases: list[threading.Timer] = []
+
+
+def _release() -> None:
+    _encoders.clear()
+    gc.collect()  # the tables of an encoder refer to each other
+
+
+@contextmanager
+def encoder(path: str, idle_seconds: float = 5) -> Iterator[Encoder]:
+    """This worker's encoder for a vocabulary file.
+
+    Workers serve many tasks, one after the other, and keep it between them.
+    After ``idle_seconds`` without a task that needs it, its memory is free for
+    other work.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    while _releases:
+        _releases.pop().cancel()
+    held = _encoders.get(path) or _encoders.setdefault(path, Encoder(path))
+    try:
+        yield held
+    finally:
+        timer = threading.Timer(idle_seconds, _release)
+        timer.daemon = True
+        _releases.append(timer)
+        timer.start()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

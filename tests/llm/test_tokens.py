@@ -27,6 +27,17 @@ def test_encoder_equals_the_tokenizer(odd_texts, name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_serves_several_tasks_and_goes_when_idle():
+    path = tokens.tokenizer_file("byte_bpe_50k.json")
+    with tokens.encoder(path, idle_seconds=30) as first:
+        pass
+    with tokens.encoder(path, idle_seconds=0.1) as second:
+        assert second is first
+    tokens._releases[-1].join(timeout=10)
+    with tokens.encoder(path) as third:
+        assert third is not first
+
+
 def test_counter_equals_a_unigram_tokenizer(odd_texts):
     pieces = token_counts.model_pieces(tokens.tokenizer_file("piece_bpe_32k.model"))
     low = min(pieces.values())
