@@ -21,6 +21,8 @@ from recordsync.llm.text import ALPHANUMERIC, Words, mixed, windows, words
 BITS = 20
 #: Learning rate and sparsity, chosen on held-out rows.
 ALPHA, L1 = 1.0, 4.0
+#: The most labelled rows that training passes over.
+MOST_ROWS = 20_000
 
 
 def places(w: Words) -> np.ndarray:
@@ -70,7 +72,7 @@ class Ftrl:
 
 
 def fit(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-        most_rows: int = 20_000) -> DataFrame:
+        most_rows: int = MOST_ROWS) -> DataFrame:
     """Weights (place, weight) learnt from rows with a text and a label of 0 or 1.
 
     Training passes over at most ``most_rows`` of them, picked by a hash of the
@@ -133,9 +135,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def corpus_model(spark: SparkSession, root: str) -> DataFrame:
-    """The toxicity model of the labelled documents outside the held-out fifth."""
-    labels = corpus_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return fit(corpus_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """The toxicity model of the labelled documents outside the held-out fifth.
+
+    Labels are picked before they meet the texts, in the order of ``fit``, so
+    only texts to learn from are moved.
+    """
+    labels = (corpus_table(spark, root, "labels").select("doc_id", "toxic")
+              .where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+              .orderBy(F.xxhash64("doc_id"), "toxic").limit(MOST_ROWS))
+    return fit(corpus_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
