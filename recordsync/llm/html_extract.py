@@ -4,9 +4,9 @@ Every block of text has a path of tags from the root.  Blocks of the article
 share a path and hold much text and punctuation for their number; menus and
 notices don't.  Per path, text length and punctuation a block are computed,
 smoothed over neighbouring blocks and multiplied; blocks above a threshold mark
-the article.  The smallest container that holds nearly all of their text is
-then taken whole, with its headings and short paragraphs, but without parts
-whose tag or class says that they are something else.
+the article.  The smallest container that holds all of them and their title is
+then taken whole, with its headings, lists and short paragraphs, but without
+parts whose tag or class says that they are something else.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 #: Elements that end an open paragraph, item or cell of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
-LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "pre", "blockquote", "ul", "ol", "dl",
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+LEAVES = HEADINGS | {"p", "li", "dt", "dd", "td", "th", "tr", "pre", "blockquote", "ul", "ol", "dl",
           "table", "tbody", "thead", "figcaption"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
@@ -141,6 +142,42 @@ def content_scores(found: list[Block]) -> np.ndarray:
     return smooth[:, 0] * (smooth[:, 1] + 0.1)
 
 
+def _shared(a: tuple[int, ...], b: tuple[int, ...], tags: dict[int, str]) -> tuple[int, ...]:
+    """The ancestors that two places share, down to the innermost container."""
+    n = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    while n and tags[a[n - 1]] in LEAVES:
+        n -= 1
+    return a[:n]
+
+
+def article_blocks(found: list[Block], tags: dict[int, str], chosen: list[bool]) -> list[Block]:
+    """All blocks of the smallest container of the ``chosen`` ones and their title.
+
+    An ``article`` or ``main`` element around them is taken whole.  Otherwise a
+    heading in front that outranks those inside is the title, unless a menu lies
+    between.  If only the page itself holds all of it, links alone before the
+    first text and after the last are left out, but not those below a heading.
+    """
+    def links_only(b: Block) -> bool:
+        return b.linked >= len(b.text) and b.tag not in HEADINGS
+
+    places = [b.nodes for b, yes in zip(found, chosen) if yes]
+    holder = _shared(min(places), max(places), tags)
+    marked = [i for kind in ("article", "main") for i, node in enumerate(holder) if tags[node] == kind]
+    if marked:
+        holder = holder[:marked[0] + 1]
+    while holder and tags[holder[-1]] not in ("html", "body"):
+        depth = len(holder)
+        inside = [i for i, b in enumerate(found) if b.nodes[depth - 1:depth] == holder[-1:]]
+        top = min((found[i].tag for i in inside if found[i].tag in HEADINGS), default="h7")
+        title = next((i for i in range(inside[0] - 1, -1, -1) if found[i].tag in HEADINGS and found[i].tag < top), None)
+        if marked or title is None or any(b.tag == "li" and links_only(b) for b in found[title:inside[0]]):
+            return [found[i] for i in inside]
+        holder = _shared(holder, found[title].nodes, tags)
+    text = [i for i, (b, yes) in enumerate(zip(found, chosen)) if yes or not links_only(b)]
+    return found[text[0]:None if found[text[-1]].tag in HEADINGS else text[-1] + 1]
+
+
 def main_text(page: str | None, threshold: float = 0.2) -> str:
     """The article's blocks, joined by an empty line.  A null page, one without
     text or one that is all furniture gives the empty text."""
@@ -148,17 +185,7 @@ def main_text(page: str | None, threshold: float = 0.2) -> str:
     if not found:
         return ""
     scores = content_scores(found)
-    chosen = scores >= threshold * scores.max()
-    weight: dict[int, int] = defaultdict(int)
-    for b, yes in zip(found, chosen):
-        for node in b.nodes if yes else ():
-            weight[node] += len(b.text)
-    total = sum(len(b.text) for b, yes in zip(found, chosen) if yes)
-    holders = [n for n, w in weight.items() if w >= 0.8 * total and tags[n] not in LEAVES]
-    holder = max(holders, default=-1)  # the latest opened is the innermost
-    whole = holder >= 0 and tags[holder] not in ("html", "body")
-    return "\n\n".join(b.text for b, yes in zip(found, chosen)
-                       if (holder in b.nodes if whole else yes or re.fullmatch("h[1-6]", b.tag)))
+    return "\n\n".join(b.text for b in article_blocks(found, tags, (scores >= threshold * scores.max()).tolist()))
 
 
 def extract_main_text(df: DataFrame, html_col: str = "html", text_col: str = "text", threshold: float = 0.2) -> DataFrame:

@@ -20,6 +20,24 @@ def test_page_without_article_element():
     assert main_text(page) == f"Title\n\n{TEXT}"
 
 
+def test_title_outside_the_body_of_the_text():
+    for outer in ("article", "main", "div"):
+        page = f"<body><ul><li><a href=a>One</a></ul><{outer}><h1>Title</h1><p>By me</p><div class=body><h2>Part</h2>{BODY}</div></{outer}></body>"
+        assert main_text(page) == f"Title\n\nBy me\n\nPart\n\n{TEXT}"
+
+
+def test_sections_of_unequal_length():
+    for outer in ("article", "div"):
+        page = f"<body><{outer}><h1>Title</h1><section>{BODY * 6}</section><section><h2>End</h2>{BODY}</section></{outer}></body>"
+        assert main_text(page) == "\n\n".join(["Title", *[TEXT] * 6, "End", TEXT])
+
+
+def test_article_directly_in_the_page():
+    page = f"""<body><ul><li><a href=a>Home</a></ul><h1>Title</h1>{BODY * 3}<ul><li>one<li>two</ul><pre>x = 1</pre><table><tr><td>3<td>4</table>
+    <h2>Sources</h2><ul><li><a href=b>A book</a></ul></body>"""
+    assert main_text(page) == "\n\n".join(["Title", *[TEXT] * 3, "one", "two", "x = 1", "3", "4", "Sources", "A book"])
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "plain < text", "<script>x")] == ["", "", "", "", "plain < text", ""]
     assert main_text("<div>" * 3000 + "deep, text." + "</div>" * 3000) == "deep, text."
