@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from recordsync.llm.tables import corpus_table
 
-#: Elements whose content isn't text of the page.
-UNSEEN = ("script", "style", "noscript", "template", "svg", "head", "iframe", "object", "canvas", "math", "textarea", "select")
+#: Elements whose content isn't text of the page.  Without an end tag, the first
+#: ones run to the end of the page, as in browsers; the others are skipped alone.
+RAW = ("script", "style", "title", "iframe", "textarea")
+UNSEEN = ("noscript", "template", "svg", "object", "canvas", "math", "select")
 #: Elements that hold page furniture.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 #: Words in a class, id or role that say the same.
@@ -43,8 +45,13 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LEAVES = HEADINGS | {"p", "li", "dt", "dd", "td", "th", "tr", "pre", "blockquote", "ul", "ol", "dl",
           "table", "tbody", "thead", "figcaption"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-                    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?:" + "|".join(RAW + UNSEEN) + r")(?=[\s/>])[^>]*(?<=/)>"
+    r"|<(?P<raw>" + "|".join(RAW) + r")(?=[\s>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<unseen>" + "|".join(UNSEEN) + r")(?=[\s>])[^>]*>[^<]*+(?:<(?!/?(?P=unseen)[\s/>])[^<]*+)*+</(?P=unseen)\s*>"
+    r"|</?(?:" + "|".join(UNSEEN) + r")(?=[\s>])[^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？؟]")

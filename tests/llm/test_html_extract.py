@@ -38,6 +38,15 @@ def test_article_directly_in_the_page():
     assert main_text(page) == "\n\n".join(["Title", *[TEXT] * 3, "one", "two", "x = 1", "3", "4", "Sources", "A book"])
 
 
+def test_unseen_elements_without_end_tag():
+    for head in ("<head><meta charset=utf-8><title>No</title><style>p {}</style>", "<head><title>No</title><link href=a>", "<title>No</title>"):
+        assert main_text(f"<!doctype html><html>{head}<body><article>{BODY}</article>") == TEXT
+        assert main_text(f"<!doctype html><html>{head}<article>{BODY}</article>") == TEXT
+    for empty in ("<svg/>", "<math />", "<svg class='a'/>", "<svg><path d=''>", "<object data=a>", "<script src='a.js'/>"):
+        assert main_text(f"<article>{empty}{BODY}<svg><text>no</text></svg></article>") == TEXT
+    assert main_text(f"<article><select-box>{BODY}</select-box></article>") == TEXT
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "plain < text", "<script>x")] == ["", "", "", "", "plain < text", ""]
     assert main_text("<div>" * 3000 + "deep, text." + "</div>" * 3000) == "deep, text."
