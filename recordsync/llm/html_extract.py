@@ -29,12 +29,21 @@ from recordsync.llm.tables import corpus_table
 RAW = ("script", "style", "title", "iframe", "textarea")
 UNSEEN = ("noscript", "template", "svg", "object", "canvas", "math", "select")
 #: Elements that hold page furniture.
-FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-#: Words in a class, id or role that say the same.
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsored|promo|cookies?|consent|notice|alert|popup|"
-    r"modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|"
-    r"disqus|replies|respond|share|social|related|recommended|widget|login|search|contentinfo|complementary)(?:$|[\s_-])", re.I)
+FURNITURE = {"nav", "footer", "aside", "button", "dialog", "menu"}
+#: Whole class names, ids and roles that say the same.
+FURNITURE_NAMES = set("""
+    ad ads advert adverts advertisement advertising adsbygoogle ad-banner ad-container ad-slot ad-wrapper banner-ad sponsored promo
+    cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent popup modal newsletter newsletter-signup subscribe
+    sidebar left-sidebar right-sidebar sidebar-left sidebar-right widget widgets widget-area complementary
+    menu main-menu nav-menu nav navbar navigation main-nav main-navigation site-navigation nav-links breadcrumb breadcrumbs
+    footer site-footer page-footer contentinfo login login-form search search-box search-form searchform
+    share share-buttons sharing social social-icons social-links social-media social-share
+    related related-articles related-links related-posts related-stories recommended recommended-posts""".split())
+#: Those that say so only outside an article.
+PAGE_NAMES = {"header", "site-header", "masthead", "banner", "notice", "alert"}
+#: What readers wrote may be longer than the article.
+COMMENT_NAMES = set("""comment comments comments-area comments-section comment-list commentlist comment-form comment-respond disqus
+    disqus-thread replies respond""".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -52,8 +61,8 @@ _TOKEN = re.compile(
     r"|<(?P<unseen>" + "|".join(UNSEEN) + r")(?=[\s>])[^>]*>[^<]*+(?:<(?!/?(?P=unseen)[\s/>])[^<]*+)*+</(?P=unseen)\s*>"
     r"|</?(?:" + "|".join(UNSEEN) + r")(?=[\s>])[^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？؟]")
 _SPACE = re.compile(r"\s+")
 
@@ -76,16 +85,53 @@ class _Element:
     furniture: bool
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(rest)}
+
+
+def _hidden(own: dict[str, str]) -> bool:
+    return "hidden" in own or own.get("aria-hidden", "").lower() == "true" or bool(_NOT_SHOWN.search(own.get("style", "")))
+
+
+def _named(tag: str, own: dict[str, str], in_article: bool) -> str:
+    """"comments" or "furniture" if an element's names say so, else nothing."""
+    names = f"{own.get('class', '')} {own.get('role', '')}".lower().replace("_", "-").split()
+    if tag not in HEADINGS and tag != "section" and "section" not in names:  # their ids are made from their headings
+        names += own.get("id", "").lower().replace("_", "-").split()
+    if not COMMENT_NAMES.isdisjoint(names):
+        return "comments"
+    return "furniture" * (not FURNITURE_NAMES.isdisjoint(names) or not in_article and not PAGE_NAMES.isdisjoint(names))
+
+
+def _without_doubtful(found: list[Block], tags: dict[int, str], doubtful: dict[int, str]) -> list[Block]:
+    """``found`` without the ``doubtful`` elements, but for those that hold the
+    longest ``article`` element or, comments aside, most of the page's text."""
+    held: dict[int, int] = defaultdict(int)
+    for b in found:
+        for node in b.nodes:
+            held[node] += max(0, len(b.text) - b.linked)
+    most = sum(max(0, len(b.text) - b.linked) for b in found) / 2
+    article = max((n for n in held if tags[n] == "article"), key=held.__getitem__, default=None)
+    around = next((b.nodes[:b.nodes.index(article) + 1] for b in found if article in b.nodes), ())
+    gone = {n for n, kind in doubtful.items() if n not in around and (kind == "comments" or held[n] <= most)}
+    return [b for b in found if gone.isdisjoint(b.nodes)]
+
+
 def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
     """The text blocks of a page outside its furniture, and each node's tag."""
     found: list[Block] = []
     tags: dict[int, str] = {}
+    doubtful: dict[int, str] = {}
+    unseen_from = spans = 0  # parts before an open hidden span, and spans open since
     open_: list[_Element] = []
     parts: list[str] = []
     linked = in_link = at = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, spans
+        if spans:
+            del parts[unseen_from:]
+            spans = 0
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text and not any(x.furniture for x in open_):
@@ -111,7 +157,14 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
             in_link = not m["end"]
         if tag == "br":
             parts.append(" ")
-        if tag in INLINE and not (tag == "span" and _HIDDEN.search(m["rest"])) or tag in VOID and tag != "hr":
+        if tag == "span":
+            if spans:
+                spans += -1 if m["end"] else 1
+                if not spans:
+                    del parts[unseen_from:]
+            elif m["rest"] and _hidden(_attributes(m["rest"])):
+                unseen_from, spans = len(parts), 1
+        if tag in INLINE or tag in VOID and tag != "hr":
             continue
         flush()
         if m["end"]:
@@ -122,17 +175,19 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
         if tag in CLOSES and open_ and open_[-1].tag in CLOSES[tag]:
             open_.pop()
         if tag != "hr" and not m["rest"].endswith("/"):
-            furniture = tag in FURNITURE or tag == "header" and not any(x.tag in ("article", "main") for x in open_)
-            if m["rest"] and not furniture:
-                names = " ".join(filter(None, (x for y in _NAMES.findall(m["rest"]) for x in y)))
-                furniture = bool(_HIDDEN.search(m["rest"])) or (
-                    tag not in ("html", "body", "article", "main") and bool(FURNITURE_WORDS.search(names)))
+            in_article = any(x.tag in ("article", "main") for x in open_) if m["rest"] or tag == "header" else False
+            furniture = tag in FURNITURE or tag == "header" and not in_article
             node = len(tags)
             tags[node] = tag
+            own = _attributes(m["rest"]) if m["rest"] and not furniture else {}
+            if tag == "form" or own and _hidden(own):
+                doubtful[node] = "furniture"
+            elif own and tag not in ("html", "body", "article", "main") and (kind := _named(tag, own, in_article)):
+                doubtful[node] = kind
             open_.append(_Element(tag, node, furniture))
     parts.append(page[at:])
     flush()
-    return found, tags
+    return _without_doubtful(found, tags, doubtful) if doubtful else found, tags
 
 
 def content_scores(found: list[Block]) -> np.ndarray:

@@ -47,6 +47,20 @@ def test_unseen_elements_without_end_tag():
     assert main_text(f"<article><select-box>{BODY}</select-box></article>") == TEXT
 
 
+def test_names_that_only_resemble_furniture():
+    for name in ("layout no-sidebar", "with-sidebar", "sidebar", "header", "widget"):
+        assert main_text(f"<body><div class='{name}'><article>{BODY}</article></div><div class=sidebar>Also, this.</div>") == TEXT
+        assert main_text(f"<body><div class='{name}'><div>{BODY}</div></div><div class=sidebar>Also, this.</div>") == TEXT
+    page = f"""<form id=all><article title="a hidden gem" data-role=menu>{BODY}<section id='social-history'><h2 id='related-work'>Work</h2>{BODY}</section>
+    <h2 id=search>Search</h2>{BODY}<div class=related>Also, this.</div><p hidden>No.</p></article></form>"""
+    assert main_text(page) == "\n\n".join([TEXT, "Work", TEXT, "Search", TEXT])
+
+
+def test_long_comments_and_hidden_words():
+    page = f"<main><article>{BODY}<p>See <span hidden>not <span>this</span> one</span>here.</p></article><div id=comments>{BODY * 5}</div></main>"
+    assert main_text(page) == f"{TEXT}\n\nSee here."
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "plain < text", "<script>x")] == ["", "", "", "", "plain < text", ""]
     assert main_text("<div>" * 3000 + "deep, text." + "</div>" * 3000) == "deep, text."
