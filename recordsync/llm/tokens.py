@@ -20,10 +20,13 @@ from tokenizers import Tokenizer
 
 _NEIGHBOURS = re.compile(r"\s\s")
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Latin letters but for the capital dotted I (U+0130): in lower case it is two
+#: characters, and the second one isn't a letter.
+_LATIN = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
+_LETTERS = re.compile(f"[{_LATIN}]+")
 #: A token also ends where a Latin letter meets an ASCII non-letter, and starts
 #: where a letter follows a single line feed.
-_INNER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[\x00-@\[-`{-\x7f])|(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ɏ])")
+_INNER = re.compile(rf"(?<=[{_LATIN}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S\n)(?=[{_LATIN}])")
 
 
 #: Byte-level vocabularies write each byte as a visible character: itself, or the next free one from 256 on.

@@ -27,6 +27,15 @@ def test_encoder_equals_the_tokenizer(odd_texts, name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_equals_the_tokenizer_for_every_latin_letter(name):
+    path = tokens.tokenizer_file(name)
+    whole, own = Tokenizer.from_file(path), tokens.Encoder(path)
+    for letter in map(chr, range(0xC0, 0x250)):
+        for text in (letter, f"{letter}stanbul", f"a {letter}zmir'de, D{letter}YARBAKIR.", f"a{letter}, {letter}1 x{letter}\n{letter}b"):
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_encoder_serves_several_tasks_and_goes_when_idle():
     path = tokens.tokenizer_file("byte_bpe_50k.json")
     with tokens.encoder(path, idle_seconds=30) as first:
