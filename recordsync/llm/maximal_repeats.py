@@ -13,6 +13,10 @@ agree for so many bytes behind the anchor.  In an interval, the text in front of
 the anchor is compared.  Where it differs from one occurrence to the next, the
 repeat can't be extended to the left; each such maximal repeat of ``length``
 bytes or more marks all of its occurrences.
+
+An anchor with very many different surroundings, as at the ends of a passage that
+much of the corpus shares, is never sorted in one place: there, the strings of
+``length`` bytes around it are counted one by one, wherever they are.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.tables import corpus_table, stored
-from recordsync.llm.text import byte_codes, edges, grouped, text_bytes
+from recordsync.llm.text import byte_codes, edges, grouped, text_bytes, windows
 
 ANCHOR_BYTES = 64
+#: The most different surroundings of one anchor that are sorted in one task.
+CROWD = 5_000
 
 
 def _edges(length: int):
@@ -136,6 +142,28 @@ def _scan(length: int):
     return scan
 
 
+def _strings(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The fingerprint of every string of ``length`` bytes around each anchor."""
+        for batch in batches:
+            parts: list[tuple[np.ndarray, ...]] = []
+            for doc, mark, text, found in zip(*batch.columns):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                for x in found.as_py():
+                    first = np.arange(x["first"], x["last"] + 1, dtype=np.int32)
+                    code = windows(byte_codes(data[x["first"]:x["last"] + length]), length).view(np.int64)
+                    parts.append((*(np.full(len(first), y, np.int64) for y in (x["node"], doc.as_py(), mark.as_py())), code, first))
+                    if len(parts) == 1000:
+                        yield string_batch(parts)
+                        parts = []
+            if parts:
+                yield string_batch(parts)
+
+    def string_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names=["node", "doc", "mark", "string", "first"])
+    return cut
+
+
 def _span_batch(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
     columns = list(zip(*found)) or [()] * 4
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64() if i < 2 else pa.int32()) for i, x in enumerate(columns)],
@@ -152,13 +180,24 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc", "mark", "first", "last", "anchor")
     paths = stored(found.groupBy("node", "path").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")), "paths")
     settled = found.join(paths.where("n > 1").select("node", "path"), ["node", "path"])
-    branching = paths.join(paths.groupBy("node").count().where("count > 1").select("node"), "node")
-    places = branching.groupBy("place.doc", "place.mark").agg(
-        F.collect_list(F.struct("node", "place.first", "place.last", "place.anchor")).alias("edges"))
-    contexts = (rows.dropDuplicates(["doc", "mark"]).join(places, ["doc", "mark"]).select("doc", "mark", "text", "edges")
-                .mapInArrow(_contexts(length), "node long, doc long, mark long, anchor int, before binary, behind binary"))
+    sizes = paths.groupBy("node").count()
+    texts = rows.dropDuplicates(["doc", "mark"])
+
+    def around(nodes: DataFrame) -> DataFrame:
+        places = paths.join(nodes.select("node"), "node").groupBy("place.doc", "place.mark").agg(
+            F.collect_list(F.struct("node", "place.first", "place.last", "place.anchor")).alias("edges"))
+        return texts.join(places, ["doc", "mark"]).select("doc", "mark", "text", "edges")
+
+    contexts = around(sizes.where(F.col("count").between(2, CROWD))).mapInArrow(
+        _contexts(length), "node long, doc long, mark long, anchor int, before binary, behind binary")
     spans = (contexts.repartition("node").sortWithinPartitions("node", "behind")
              .mapInArrow(_scan(length), "doc long, mark long, first int, end int"))
+    crowded = sizes.where(F.col("count") > CROWD)
+    if not crowded.isEmpty():
+        strings = around(crowded).mapInArrow(_strings(length), "node long, doc long, mark long, string long, first int")
+        again = strings.groupBy("node", "string").count().where("count > 1").select("node", "string")
+        spans = spans.unionByName(strings.join(again, ["node", "string"], "left_semi")
+                                  .select("doc", "mark", "first", (F.col("first") + length).alias("end")))
     return settled.select("doc", "mark", "first", (F.col("last") + length).alias("end")).unionByName(spans)
 
 

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
+from recordsync.llm import maximal_repeats
 from recordsync.llm.maximal_repeats import lcp_intervals, without_repeated_strings
+from tests.llm.conftest import prose
 
 
 def expected(rows, length):
@@ -28,6 +30,30 @@ def test_matches_comparison_of_all_strings(odd_documents):
         assert sorted(found, key=str) == expected(rows, length)
 
 
+def test_passage_with_different_text_around_it(spark, monkeypatch):
+    """No task sorts more surroundings of one anchor than it may."""
+    monkeypatch.setattr(maximal_repeats, "CROWD", 5, raising=False)
+    own_scan = maximal_repeats._scan
+
+    def watched(length):
+        own = own_scan(length)
+
+        def scan(batches):
+            held = list(batches)
+            counts = Counter(x for batch in held for x in batch.column(0).to_pylist())
+            assert max(counts.values(), default=0) <= 5
+            yield from own(iter(held))
+        return scan
+
+    monkeypatch.setattr(maximal_repeats, "_scan", watched)
+    rng = random.Random(5)
+    passage, line = prose(rng, 200), prose(rng, 30)
+    texts = [f"{prose(rng, 90)} {passage[rng.randrange(3) * 150:]} {prose(rng, 90)} {line} {prose(rng, 90)}" for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts + texts[:2])), "doc_id long, text string").repartition(4)
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.content)) for r in without_repeated_strings(table).collect()]
+    assert sorted(found, key=str) == expected(table.collect(), 400)
+
+
 def test_intervals_hold_all_common_prefixes():
     rng = random.Random(2)
     for _ in range(200):
