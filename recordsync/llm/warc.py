@@ -176,11 +176,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.option("lineSep", MARK).text(path)
     found = stored(text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-                   .mapInArrow(_pieces, _PIECE), "pieces")
+                   .mapInArrow(_pieces, _PIECE), "pieces", "zstd")
     # One row for each part of a file: how many bytes lie before it.
     parts = found.groupBy("file", "part").agg(F.sum("size").alias("bytes"))
     before = F.coalesce(F.sum("bytes").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pieces = found.join(parts.select("file", "part", before.alias("before")), ["file", "part"])
+    pieces = found.join(stored(parts.select("file", "part", before.alias("before")), "parts"), ["file", "part"])
     pieces = pieces.withColumns({c: F.col(c) + F.col("before") for c in ("at", "next", "path")}).drop("before", "part")
     chain = stored(_chain(pieces), "chain")
     records = pieces.join(chain, ["file", "path"]).where("at >= entry")
