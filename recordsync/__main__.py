@@ -3,7 +3,8 @@
     spark-submit --py-files recordsync.zip recordsync/__main__.py sync \\
         --root /data/hr --previous /data/employee/v41 --target /data/employee/v42
 
-Every command reads the source tables as ``<root>/<table>.parquet``.  Run
+Commands read the source tables as ``<root>/<table>.parquet``; ``sync`` can also
+take them from the catalog and keep the collection in another file format.  Run
 times default to the moment the command starts and are the same for every
 row it writes.
 """
@@ -17,7 +18,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from recordsync.plans import employee, hr_lookups, sales
+from recordsync.plans import deliveries, employee, hr_lookups, sales
 from recordsync.session import build_session
 from recordsync.sinks.writers import write_overwrite
 from recordsync.sources.readers import read_table, scan_documents
@@ -36,9 +37,15 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     sync = sub.add_parser("sync", help="write the next version of the employee collection")
-    sync.add_argument("--root", required=True)
+    source = sync.add_mutually_exclusive_group(required=True)
+    source.add_argument("--root", help="folder of the source tables")
+    source.add_argument("--database", help="catalog database of the source tables, such as `stage` writes")
     sync.add_argument("--previous", help="previous version; omit for a first load")
+    sync.add_argument("--previous-format", default="parquet")
     sync.add_argument("--target", required=True)
+    sync.add_argument("--format", default="parquet", help="file format of the new version")
+    sync.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of that format")
+    sync.add_argument("--history", help="version history to extend with this run")
     sync.add_argument("--run-at")
     sync.add_argument("--role-flags", choices=employee.ROLE_FLAG_RULES, default="self")
 
@@ -72,17 +79,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stage":
         employee.stage_hr(spark, args.root, args.database, args.buckets)
     elif args.command == "sync":
-        report = employee.sync_employees(spark, args.root, args.target, args.previous, _run_at(args.run_at),
-                                         args.role_flags)
+        hr = employee.read_hr_catalog(spark, args.database) if args.database else employee.read_hr(spark, args.root)
+        target = employee.Collection(args.target, args.format, dict(x.split("=", 1) for x in args.option))
+        previous = employee.Collection(args.previous, args.previous_format) if args.previous else None
+        run_at = _run_at(args.run_at)
+        report = employee.sync_collection(hr, target, previous, run_at, args.role_flags)
+        if args.history:
+            deliveries.extend_employee_history(spark, args.history, target, run_at)
         print(json.dumps({"target": report.target, "tombstones": report.tombstones}))
     elif args.command == "refresh":
         rows = employee.employee_refresh(employee.read_hr(spark, args.root),
                                          employee.read_created_dates(spark, args.previous), _run_at(args.run_at))
         write_overwrite(rows, args.target, reads=args.previous)
     elif args.command == "upsert":
-        rows = employee.employee_upsert(employee.read_hr(spark, args.root),
-                                        employee.read_snapshot(spark, args.previous), _run_at(args.run_at))
-        write_overwrite(rows, args.target, reads=args.previous)
+        employee.upsert_employees(employee.read_hr(spark, args.root), args.target, args.previous, _run_at(args.run_at))
     else:
         if args.command == "validate-hr":
             report = hr_lookups.hr_source_checks(*[

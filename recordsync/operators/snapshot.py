@@ -38,7 +38,7 @@ def empty_like(spark, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _located(path: str):
+def located(path: str):
     """The path's file system and its full form there: scheme, host and absolute
     path, so that every spelling of one location compares equal."""
     spark = SparkSession.active()
@@ -54,7 +54,7 @@ def ensure_complete(path: str) -> None:
     marker that Spark's committer writes last; taken as the previous version,
     it would lose the history of every missing record.
     """
-    system, full = _located(path)
+    system, full = located(path)
     if not system.exists(full):
         raise FileNotFoundError(f"PATH_NOT_FOUND: no snapshot at {path!r}")
     marker = SparkSession.active()._jvm.org.apache.hadoop.fs.Path(full, "_SUCCESS")
@@ -70,7 +70,7 @@ def ensure_separate(previous: str | None, target: str) -> None:
     """
     if previous is None:
         return
-    a, b = (_located(x)[1].toString().rstrip("/") + "/" for x in (previous, target))
+    a, b = (located(x)[1].toString().rstrip("/") + "/" for x in (previous, target))
     if a.startswith(b) or b.startswith(a):
         raise ValueError(f"target {target!r} overlaps the previous snapshot {previous!r}")
 

@@ -10,7 +10,7 @@ sync left it.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +29,8 @@ from recordsync.operators.relations import (
 from recordsync.operators.shaping import first_rows, project_list
 from recordsync.operators.snapshot import empty_like, ensure_complete, ensure_separate, reconcile, stamp_live, upsert_rows
 from recordsync.session import fresh_location
-from recordsync.sinks.writers import write_append, write_bucketed, write_overwrite
-from recordsync.sources.readers import read_table, scan_documents, scan_path
+from recordsync.sinks.writers import write_append, write_bucketed, write_overwrite, write_upsert
+from recordsync.sources.readers import read_table, scan_documents, scan_path, scan_table
 from recordsync.sources.schemas import EMPLOYEE_DOCUMENT, EMPLOYEE_RECORD, PROFILE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -115,19 +115,38 @@ def read_hr_catalog(spark: SparkSession, database: str) -> HrSources:
                      spark.table(f"{database}.job_family_group"))
 
 
+def read_hr_tables(spark: SparkSession, personal: str, job: str, family: str) -> HrSources:
+    """The HR sources from catalog tables of any name."""
+    return HrSources(scan_table(spark, personal), scan_table(spark, job), scan_table(spark, family))
+
+
 def snapshot_path(root: str) -> str:
     """Where the stored employee collection lies below ``root``."""
     return f"{root.rstrip('/')}/employee_snapshot.parquet"
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The stored employee collection with its fixed schema, without ``_id``.
+@dataclass(frozen=True)
+class Collection:
+    """Where a stored collection lies, and the format and options of its files."""
+
+    path: str
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+
+def read_collection(spark: SparkSession, stored: Collection) -> DataFrame:
+    """A stored employee collection with its fixed schema, without ``_id``.
 
     A missing, unreadable or half-written location raises: it is never taken as
-    empty.
+    empty.  So does a text file with a record that does not fit the schema.
     """
-    ensure_complete(path)
-    return scan_documents(spark, path, EMPLOYEE_DOCUMENT).drop("_id")
+    ensure_complete(stored.path)
+    return scan_documents(spark, stored.path, EMPLOYEE_DOCUMENT, stored.fmt, {"mode": "FAILFAST", **stored.options}).drop("_id")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The employee collection stored as Parquet files at ``path``."""
+    return read_collection(spark, Collection(path))
 
 
 # --------------------------------------------------------------------------- current profile
@@ -316,21 +335,30 @@ def employee_sync(hr: HrSources, previous: DataFrame | None, run_at: datetime,
     return out.select(*EMPLOYEE_RECORD.fieldNames())
 
 
-def sync_employees(spark: SparkSession, root: str, target: str, previous_path: str | None,
-                   run_at: datetime, role_flags: str = "self") -> SyncReport:
+def sync_collection(hr: HrSources, target: Collection, previous: Collection | None, run_at: datetime,
+                    role_flags: str = "self") -> SyncReport:
     """Write the next version of the employee collection to ``target``.
 
-    The previous version is read from ``previous_path`` (``None`` for a first
-    load) and left untouched; live rows and tombstones go out in one write.
-    A stopped run is repeated as is: it overwrites ``target`` again.
+    The previous version (``None`` for a first load) is left untouched; live rows and
+    tombstones go out in one write.  Both may have any file format.  A stopped
+    run is repeated as is: it overwrites ``target`` again.
     """
-    ensure_separate(previous_path, target)
-    previous = read_snapshot(spark, previous_path) if previous_path else None
-    rows = employee_sync(read_hr(spark, root), previous, run_at, role_flags)
-    write_overwrite(rows, target, reads=previous_path)
-    tombstones = spark.read.parquet(target).where(F.col("isDeleted")).count()
-    log.info("employee sync wrote %s with %d tombstones", target, tombstones)
-    return SyncReport(target, tombstones)
+    spark = hr.personal.sparkSession
+    ensure_separate(previous.path if previous else None, target.path)
+    stored = read_collection(spark, previous) if previous else None
+    rows = employee_sync(hr, stored, run_at, role_flags)
+    write_overwrite(rows, target.path, target.fmt, target.options, reads=previous.path if previous else None)
+    tombstones = read_collection(spark, target).where(F.col("isDeleted")).count()
+    log.info("employee sync wrote %s with %d tombstones", target.path, tombstones)
+    return SyncReport(target.path, tombstones)
+
+
+def sync_employees(spark: SparkSession, root: str, target: str, previous_path: str | None,
+                   run_at: datetime, role_flags: str = "self") -> SyncReport:
+    """:func:`sync_collection` for source tables below ``root`` and collections
+    stored as Parquet files."""
+    return sync_collection(read_hr(spark, root), Collection(target), Collection(previous_path) if previous_path else None,
+                           run_at, role_flags)
 
 
 def employee_sync_job(spark: SparkSession, root: str) -> DataFrame:
@@ -433,21 +461,23 @@ def employee_change_feed_job(spark: SparkSession, root: str) -> DataFrame:
     return change_feed(current, previous, "partyId", [c for c in PROFILE_COLUMNS if c != "partyId"])
 
 
-def employee_upsert(hr: HrSources, previous: DataFrame, run_at: datetime) -> DataFrame:
-    """Stamped current profiles replace or join the stored records by
-    ``partyId``; stored records missing from the source stay as they are."""
-    run_value = F.lit(run_text(run_at))
-    new = stamp_live(employee_current(hr), previous, "partyId", "createdDate", run_value, PROFILE_COLUMNS)
-    return upsert_rows(previous.select(*EMPLOYEE_RECORD.fieldNames()), new, ["partyId"]) \
-        .select(*EMPLOYEE_RECORD.fieldNames())
+def upsert_employees(hr: HrSources, target: str, previous_path: str, run_at: datetime) -> None:
+    """Write a version of the collection in which stamped current profiles replace
+    or join the stored records by ``partyId``; stored records missing from the
+    source stay as they are.
+
+    Keys are checked before anything is written, so NULL or repeated ones leave
+    what ``target`` holds untouched.  The profiles are checkpointed for that.
+    """
+    previous = read_snapshot(hr.personal.sparkSession, previous_path).select(*EMPLOYEE_RECORD.fieldNames())
+    new = stamp_live(employee_current(hr), previous, "partyId", "createdDate", F.lit(run_text(run_at)), PROFILE_COLUMNS)
+    write_upsert(new.checkpoint(eager=True), previous, target, ["partyId"], reads=previous_path)
 
 
 def employee_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert stamped current profiles into a new version of the collection, read back."""
-    previous_path = snapshot_path(root)
     target = fresh_location(spark, "employee-upsert")
-    rows = employee_upsert(read_hr(spark, root), read_snapshot(spark, previous_path), DEFAULT_RUN_AT)
-    write_overwrite(rows, target, reads=previous_path)
+    upsert_employees(read_hr(spark, root), target, snapshot_path(root), DEFAULT_RUN_AT)
     return spark.read.schema(EMPLOYEE_RECORD).parquet(target)
 
 
@@ -467,7 +497,8 @@ def employee_refresh(hr: HrSources, previous_created: DataFrame, run_at: datetim
 
 
 def read_created_dates(spark: SparkSession, path: str) -> DataFrame:
-    """Only ``partyId`` and ``createdDate`` of the stored collection."""
+    """Only ``partyId`` and ``createdDate`` of the stored collection, which must be complete."""
+    ensure_complete(path)
     return scan_documents(spark, path, EMPLOYEE_DOCUMENT).select("partyId", "createdDate")
 
 

@@ -32,6 +32,13 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def name_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+    """Give files a name in the catalog without copying them; dropping the table
+    leaves them as they are."""
+    spark.catalog.createTable(name, path=path, source=fmt)
+    return name
+
+
 def scan_jdbc(spark: SparkSession, table: str, options: dict[str, str],
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None,

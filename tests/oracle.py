@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["worker_personal", "employment_job", "job_family_group", "company_hierarchy",
-          "employee_snapshot", "worker_address", "sale_documents"]
+          "employee_snapshot", "worker_address", "sale_documents", "worker_personal_next", "employment_job_next"]
 
 
 def data_root(sf: str) -> str:
