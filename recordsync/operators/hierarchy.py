@@ -64,6 +64,29 @@ def chain_tops(edges: DataFrame) -> DataFrame:
                         F.col("done").alias("resolved"))
 
 
+def chain_paths(edges: DataFrame) -> DataFrame:
+    """Per row of ``edges`` (``node`` and its ``parent``, NULL for none), ``path``: the
+    nodes above it, its parent first and the top of the chain last.
+
+    Empty without a parent, NULL when the chain runs into a cycle.  Each round
+    appends the list of the last node reached to a node's own, so the lists double and
+    the rounds grow with the logarithm of the longest chain.
+    """
+    links = edges.where(F.col("parent").isNotNull()).select("node", "parent")
+    above = links.select(F.col("node").alias("parent"), F.lit(True).alias("_above"))
+    state = _cut(links.join(above, "parent", "left").select("node", F.array("parent").alias("path"), F.col("_above").isNull().alias("done")))
+    done, before = state.where("done").count(), None
+    while done != before:
+        last = state.select(F.col("node").alias("_last"), F.col("path").alias("_more"), F.col("done").alias("_done"))
+        longer = (state.where(~F.col("done")).join(last, F.element_at("path", -1) == F.col("_last"))
+                  .select("node", F.concat("path", "_more").alias("path"), F.col("_done").alias("done")))
+        state = _cut(state.where("done").unionByName(longer))
+        done, before = state.where("done").count(), done
+    found = edges.join(state, "node", "left")
+    none = F.array().cast(state.schema["path"].dataType)
+    return found.select("node", F.when(F.col("parent").isNull(), none).when(F.col("done"), F.col("path")).alias("path"))
+
+
 def cycle_labels(links: DataFrame) -> DataFrame:
     """Nodes on cycles with the smallest id of their cycle as ``label``.
 

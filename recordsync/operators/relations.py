@@ -126,3 +126,18 @@ def lookup_first(lookup: DataFrame, key: str, where: Column, order: Sequence[Col
     window = Window.partitionBy(key).orderBy(*order)
     return (lookup.where(where).withColumn("_position", F.row_number().over(window))
             .where(F.col("_position") == 1).drop("_position"))
+
+
+def as_of(df: DataFrame, versions: DataFrame, key: str, time: str, since: str, order: Sequence[Column]) -> DataFrame:
+    """``df`` with the columns of the row of ``versions`` in force for its ``key`` at its
+    ``time``: the latest one whose ``since`` is not after it.  Rows with equal ``since``
+    are picked by ``order``.  The columns are NULL when no version is in force.
+
+    Each version is given the time at which the next one replaces it, so a row
+    meets at most one; versions that start later don't matter.
+    """
+    first = Window.partitionBy(key, since).orderBy(*order)
+    single = versions.where(F.col(since).isNotNull()).withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
+    single = single.withColumn("_until", F.lead(since).over(Window.partitionBy(key).orderBy(since))).withColumnRenamed(key, "_key")
+    in_force = (df[key] == F.col("_key")) & (df[time] >= F.col(since)) & (F.col("_until").isNull() | (df[time] < F.col("_until")))
+    return df.join(single, in_force, "left").drop("_key", "_until")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.operators.dedupe import latest_per_key
-from recordsync.operators.hierarchy import chain_tops, reached_from, reporting_cycles_of
+from recordsync.operators.hierarchy import chain_paths, chain_tops, reached_from, reporting_cycles_of
 from recordsync.plans.employee import ACTIVE_STATUSES
 from recordsync.sources.readers import read_table
 
@@ -38,6 +38,12 @@ def reporting_chain_depth_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("top").alias("top_id"))
 
 
+def reporting_chain_path_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per worker with an active job: everyone they report to, up to the top."""
+    edges = manager_edges(read_table(spark, root, "employment_job")).checkpoint()
+    return chain_paths(edges).select(F.col("node").alias("worker_id"), F.col("path").alias("manager_ids"))
+
+
 def reporting_tree_size_job(spark: SparkSession, root: str) -> DataFrame:
     """Per manager: direct reports and all distinct workers reporting up to them."""
     edges = manager_edges(read_table(spark, root, "employment_job")).checkpoint()
@@ -93,6 +99,12 @@ SELECT l.start AS worker_id,
        CASE WHEN l.steps <= (SELECT count(*) FROM edges) THEN w.cur END AS top_id
 FROM last l JOIN walk w ON w.start = l.start AND w.steps = l.steps"""
 
+REPORTING_CHAIN_PATH_SQL = f"""
+{_WALK_SQL}
+SELECT start AS worker_id, CASE WHEN max(steps) <= (SELECT count(*) FROM edges)
+    THEN coalesce(list(cur ORDER BY steps) FILTER (steps > 0), []) END AS manager_ids
+FROM walk GROUP BY start"""
+
 REPORTING_CYCLES_SQL = f"""
 {_WALK_SQL}
 SELECT start AS worker_id, CAST(min(steps) AS INTEGER) AS cycle_length

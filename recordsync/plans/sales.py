@@ -8,7 +8,7 @@ lower-casing, so spelling variants of one store or customer group together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsync.functions.columns import tidy
@@ -299,6 +299,59 @@ def sales_document_validation_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+# --------------------------------------------------------------------------- baskets and cohorts
+
+def items_bought_together(docs: DataFrame) -> DataFrame:
+    """Per pair of items that some sale holds together: the sales with each and with
+    both, and ``lift``, how many times more often than chance they meet.
+
+    The pairs are formed inside each sale, an item with itself standing for its own
+    sales and a pair of NULLs for the sale, and are summed up in every task before
+    they are shuffled: a very common item costs a row for each partner and task.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(F.transform("items", lambda line: tidy(line["name"])), lambda name: name.isNotNull())))
+    baskets = dedup_documents(docs.select("_id", names.alias("names"))).where(F.size("names") > 0)
+    none = F.lit(None).cast("string")
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 1, F.size("names") - i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counted = (baskets.select(F.explode(F.concat(F.array(F.struct(none.alias("a"), none.alias("b"))), pairs)).alias("pair"))
+               .groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("sales"))).checkpoint(eager=True)
+    sales = counted.where("a is null").agg(F.max("sales")).scalar().cast("double")
+    first, second = (counted.where("a = b").select(F.col("a").alias(f"item_{x}"), F.col("sales").alias(f"sales_{x}")) for x in "ab")
+    both = counted.where("a != b").select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("sales").alias("sales_together"))
+    lift = F.col("sales_together") * sales / (F.col("sales_a").cast("double") * F.col("sales_b"))
+    return both.join(first, "item_a").join(second, "item_b").select(
+        "item_a", "item_b", "sales_a", "sales_b", "sales_together", lift.alias("lift"))
+
+
+def sales_items_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    """Items that are sold in the same sale, with how much more often than chance."""
+    return items_bought_together(read_sales(spark, root))
+
+
+def customer_retention(docs: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many of its customers bought
+    again then, and their share.
+
+    Customers are reduced to one row for each month they bought in, so copies of a
+    document and the many sales of one account cost nothing further on.
+    """
+    month = F.trunc("saleDate", "month")
+    active = (docs.select(tidy("customer.email").alias("email"), month.alias("month"))
+              .where("email is not null and month is not null").distinct())
+    first = F.min("month").over(Window.partitionBy("email"))
+    since = active.select(first.alias("cohort_month"), "month").select("cohort_month", (
+        12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int").alias("months_since"))
+    counted = since.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("share", F.col("customers").cast("double") / size)
+
+
+def sales_customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers come back in the months after their first purchase."""
+    return customer_retention(read_sales(spark, root))
+
+
 # --------------------------------------------------------------------------- reference SQL
 #
 # Plain SQL statements of what each job returns, over the tables as views
@@ -403,3 +456,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY store ORDER BY n DESC, storeLoca
 SELECT store, max(CASE WHEN position = 1 THEN storeLocation END) AS usual_spelling, count(*) AS spellings,
        sum(n) AS documents, coalesce(sum(CASE WHEN position > 1 THEN n END), 0) AS other_spelling_documents
 FROM r GROUP BY store"""
+
+SALES_ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH lines AS (
+    SELECT DISTINCT _id, lower(trim(line.name)) AS item
+    FROM (SELECT _id, unnest(items) AS line FROM sale_documents) l WHERE line.name IS NOT NULL),
+single AS (SELECT item, count(*) AS sales FROM lines GROUP BY item)
+SELECT a.item AS item_a, b.item AS item_b, any_value(x.sales) AS sales_a, any_value(y.sales) AS sales_b, count(*) AS sales_together,
+       count(*) * CAST((SELECT count(DISTINCT _id) FROM lines) AS DOUBLE) / (CAST(any_value(x.sales) AS DOUBLE) * any_value(y.sales)) AS lift
+FROM lines a JOIN lines b ON a._id = b._id AND a.item < b.item JOIN single x ON x.item = a.item JOIN single y ON y.item = b.item
+GROUP BY a.item, b.item"""
+
+SALES_CUSTOMER_RETENTION_SQL = """
+WITH bought AS (
+    SELECT DISTINCT lower(trim(customer.email)) AS email, CAST(date_trunc('month', saleDate) AS DATE) AS month
+    FROM sale_documents WHERE customer.email IS NOT NULL AND saleDate IS NOT NULL),
+cohorts AS (SELECT email, min(month) AS cohort_month FROM bought GROUP BY email)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM cohorts x WHERE x.cohort_month = c.cohort_month) AS share
+FROM bought JOIN cohorts c USING (email) GROUP BY cohort_month, date_diff('month', cohort_month, month)"""
