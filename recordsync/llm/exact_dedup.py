@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.llm.tables import corpus_table
+from recordsync.llm.tables import corpus_table, stored
 
 
 def normalised(text: Column) -> Column:
@@ -60,6 +60,7 @@ def equal_text_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     head, mark, order = F.substring("text", 1, 24), F.xxhash64("text"), F.col("id").asc_nulls_last()
     runs = (rows.repartitionByRange(head, mark, order).sortWithinPartitions(head, mark, "text", order)
             .mapInArrow(_equal_neighbours, f"run long, digest string, ids array<{rows.schema['id'].dataType.simpleString()}>"))
+    runs = stored(runs, "runs")  # splitters are sampled anew each time, so a second pass would number the runs differently
     first = F.struct(F.col("ids")[0].isNull().alias("last"), F.col("ids")[0].alias("id"), "run")
     groups = runs.groupBy("digest").agg(F.min(first).alias("first"), F.sum(F.size("ids")).alias("group_size"))
     return (runs.join(groups, "digest")
@@ -69,7 +70,8 @@ def equal_text_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns."""
+    """The rows of ``df`` that stay, with all their columns: one for each distinct text,
+    null and empty ones counting as one.  An empty table gives an empty result."""
     def key(row_id: Column, digest: Column) -> Column:
         return F.concat_ws(":", digest, row_id.cast("string"))
 

@@ -29,7 +29,7 @@ from recordsync.llm.tables import corpus_table
 RAW = ("script", "style", "title", "iframe", "textarea")
 UNSEEN = ("noscript", "template", "svg", "object", "canvas", "math", "select")
 #: Elements that hold page furniture.
-FURNITURE = {"nav", "footer", "aside", "button", "dialog", "menu"}
+FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
 #: Whole class names, ids and roles that say the same.
 FURNITURE_NAMES = set("""
     ad ads advert adverts advertisement advertising adsbygoogle ad-banner ad-container ad-slot ad-wrapper banner-ad sponsored promo
@@ -44,8 +44,13 @@ PAGE_NAMES = {"header", "site-header", "masthead", "banner", "notice", "alert"}
 #: What readers wrote may be longer than the article.
 COMMENT_NAMES = set("""comment comments comments-area comments-section comment-list commentlist comment-form comment-respond disqus
     disqus-thread replies respond""".split())
+#: Words that say so as parts of longer names, outside an article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
+NOTICE_WORDS = {"ads", "advert", "adverts", "advertisement", "consent", "cookie", "cookies", "gdpr", "newsletter", "notice", "notification", "popup"}
+#: With one of these, a name tells how a page is laid out, not what an element holds.
+LAYOUT_WORDS = {"closed", "has", "no", "open", "with", "without"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "button", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that end an open paragraph, item or cell of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -69,20 +74,71 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Block:
-    """Text between two block-level tags.  ``nodes`` are its ancestors' numbers."""
+    """Text between two block-level tags, and the innermost element around it."""
 
     text: str
-    path: str
-    nodes: tuple[int, ...]
+    path: int
+    node: int
     tag: str
     linked: int
 
 
+class Tree:
+    """The elements of a page in the order of their start tags; 0 is the page.
+
+    Each knows its parent, so a page costs no more for being nested deeply."""
+
+    def __init__(self):
+        self.tags, self.parents, self.paths = [""], [0], [0]
+        self._names: dict[tuple[int, str], int] = {}
+
+    def add(self, tag: str, parent: int) -> int:
+        """A new element's number.  Elements with equal tags all the way up share a path."""
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.paths.append(self._names.setdefault((self.paths[parent], tag), len(self._names) + 1))
+        return len(self.tags) - 1
+
+    def around(self, node: int) -> list[int]:
+        """The element and all that hold it, without the page."""
+        found = []
+        while node:
+            found.append(node)
+            node = self.parents[node]
+        return found
+
+    def sums(self, amounts: dict[int, int]) -> list[int]:
+        """For each element, the amounts of all elements in it."""
+        total = [amounts.get(n, 0) for n in range(len(self.tags))]
+        for n in range(len(total) - 1, 0, -1):
+            total[self.parents[n]] += total[n]
+        return total
+
+    def within(self, node: int) -> range:
+        """The element and all that it holds: their numbers follow each other."""
+        end = node + 1
+        while end < len(self.parents) and self.parents[end] >= node:
+            end += 1
+        return range(node, end)
+
+    def container(self, first: int, last: int) -> int:
+        """The innermost container that holds two elements."""
+        while first != last:
+            if first < last:
+                last = self.parents[last]
+            else:
+                first = self.parents[first]
+        while self.tags[first] in LEAVES:
+            first = self.parents[first]
+        return first
+
+
 @dataclass
 class _Element:
     tag: str
     node: int
     furniture: bool
+    in_article: bool
 
 
 def _attributes(rest: str) -> dict[str, str]:
@@ -94,33 +150,44 @@ def _hidden(own: dict[str, str]) -> bool:
 
 
 def _named(tag: str, own: dict[str, str], in_article: bool) -> str:
-    """"comments" or "furniture" if an element's names say so, else nothing."""
+    """"comments", "likely comments" or "furniture" if an element's names say so, else nothing."""
     names = f"{own.get('class', '')} {own.get('role', '')}".lower().replace("_", "-").split()
     if tag not in HEADINGS and tag != "section" and "section" not in names:  # their ids are made from their headings
         names += own.get("id", "").lower().replace("_", "-").split()
     if not COMMENT_NAMES.isdisjoint(names):
         return "comments"
+    if not in_article:
+        words = [w for w in (set(name.split("-")) for name in names) if w.isdisjoint(LAYOUT_WORDS)]
+        if any(w & COMMENT_WORDS for w in words):
+            return "likely comments"
+        if any(w & NOTICE_WORDS for w in words):
+            return "furniture"
     return "furniture" * (not FURNITURE_NAMES.isdisjoint(names) or not in_article and not PAGE_NAMES.isdisjoint(names))
 
 
-def _without_doubtful(found: list[Block], tags: dict[int, str], doubtful: dict[int, str]) -> list[Block]:
+def _without_doubtful(found: list[Block], tree: Tree, doubtful: dict[int, str]) -> list[Block]:
     """``found`` without the ``doubtful`` elements, but for those that hold the
     longest ``article`` element or, comments aside, most of the page's text."""
-    held: dict[int, int] = defaultdict(int)
+    own: dict[int, int] = defaultdict(int)
     for b in found:
-        for node in b.nodes:
-            held[node] += max(0, len(b.text) - b.linked)
-    most = sum(max(0, len(b.text) - b.linked) for b in found) / 2
-    article = max((n for n in held if tags[n] == "article"), key=held.__getitem__, default=None)
-    around = next((b.nodes[:b.nodes.index(article) + 1] for b in found if article in b.nodes), ())
-    gone = {n for n, kind in doubtful.items() if n not in around and (kind == "comments" or held[n] <= most)}
-    return [b for b in found if gone.isdisjoint(b.nodes)]
-
-
-def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
-    """The text blocks of a page outside its furniture, and each node's tag."""
+        own[b.node] += max(0, len(b.text) - b.linked)
+    held = tree.sums(own)
+    articles = [n for n, tag in enumerate(tree.tags) if tag == "article" and held[n]]
+    around = set(tree.around(max(articles, key=held.__getitem__))) if articles else set()
+    gone = [False] * len(held)
+    for n, parent in enumerate(tree.parents):
+        kind = doubtful.get(n)
+        always = kind == "comments" or kind == "likely comments" and articles
+        gone[n] = gone[parent] or kind is not None and n not in around and bool(always or held[n] <= held[0] / 2)
+    return [b for b in found if not gone[b.node]]
+
+
+def blocks(page: str) -> tuple[list[Block], Tree]:
+    """The text blocks of a page outside its furniture, and its elements."""
     found: list[Block] = []
-    tags: dict[int, str] = {}
+    tree = Tree()
+    pressed: list[int] = []  # where the block's buttons start and end among its parts
+    counts: dict[str, int] = defaultdict(int)  # open elements by tag
     doubtful: dict[int, str] = {}
     unseen_from = spans = 0  # parts before an open hidden span, and spans open since
     open_: list[_Element] = []
@@ -133,16 +200,22 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
             del parts[unseen_from:]
             spans = 0
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+        if pressed and text:  # a button is text only within other text
+            edges = [0, *pressed, len(parts)]
+            if len(edges) % 2 == 0 and not any("".join(parts[i:j]).strip() for i, j in zip(edges[::2], edges[1::2])):
+                text = ""
         parts.clear()
-        if text and not any(x.furniture for x in open_):
-            found.append(Block(text, "/".join(x.tag for x in open_), tuple(x.node for x in open_),
-                               open_[-1].tag if open_ else "", linked))
+        pressed.clear()
+        node = open_[-1].node if open_ else 0
+        if text and not (open_ and open_[-1].furniture):
+            found.append(Block(text, tree.paths[node], node, tree.tags[node], linked))
         linked = 0
 
     def close(tag: str) -> None:
-        for k in range(len(open_) - 1, -1, -1):
-            if open_[k].tag == tag:
-                del open_[k:]
+        while counts[tag]:
+            last = open_.pop()
+            counts[last.tag] -= 1
+            if last.tag == tag:
                 return
 
     for m in _TOKEN.finditer(page):
@@ -157,6 +230,8 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
             in_link = not m["end"]
         if tag == "br":
             parts.append(" ")
+        if tag == "button" and len(pressed) % 2 == bool(m["end"]):
+            pressed.append(len(parts))
         if tag == "span":
             if spans:
                 spans += -1 if m["end"] else 1
@@ -170,29 +245,29 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
         if m["end"]:
             close(tag)
             continue
-        if tag not in INLINE and open_ and open_[-1].tag == "p":
-            open_.pop()
+        if open_ and open_[-1].tag == "p":
+            close("p")
         if tag in CLOSES and open_ and open_[-1].tag in CLOSES[tag]:
-            open_.pop()
+            close(open_[-1].tag)
         if tag != "hr" and not m["rest"].endswith("/"):
-            in_article = any(x.tag in ("article", "main") for x in open_) if m["rest"] or tag == "header" else False
-            furniture = tag in FURNITURE or tag == "header" and not in_article
-            node = len(tags)
-            tags[node] = tag
+            outer = open_[-1] if open_ else _Element("", 0, False, False)
+            furniture = tag in FURNITURE or tag == "header" and not outer.in_article
+            node = tree.add(tag, outer.node)
             own = _attributes(m["rest"]) if m["rest"] and not furniture else {}
             if tag == "form" or own and _hidden(own):
                 doubtful[node] = "furniture"
-            elif own and tag not in ("html", "body", "article", "main") and (kind := _named(tag, own, in_article)):
+            elif own and tag not in ("html", "body", "article", "main") and (kind := _named(tag, own, outer.in_article)):
                 doubtful[node] = kind
-            open_.append(_Element(tag, node, furniture))
+            open_.append(_Element(tag, node, furniture or outer.furniture, outer.in_article or tag in ("article", "main")))
+            counts[tag] += 1
     parts.append(page[at:])
     flush()
-    return _without_doubtful(found, tags, doubtful) if doubtful else found, tags
+    return _without_doubtful(found, tree, doubtful) if doubtful else found, tree
 
 
 def content_scores(found: list[Block]) -> np.ndarray:
     """Text and punctuation a block of each path, smoothed and multiplied."""
-    sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
     for b in found:
         total = sums[b.path]
         total[0] += 1
@@ -204,15 +279,7 @@ def content_scores(found: list[Block]) -> np.ndarray:
     return smooth[:, 0] * (smooth[:, 1] + 0.1)
 
 
-def _shared(a: tuple[int, ...], b: tuple[int, ...], tags: dict[int, str]) -> tuple[int, ...]:
-    """The ancestors that two places share, down to the innermost container."""
-    n = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    while n and tags[a[n - 1]] in LEAVES:
-        n -= 1
-    return a[:n]
-
-
-def article_blocks(found: list[Block], tags: dict[int, str], chosen: list[bool]) -> list[Block]:
+def article_blocks(found: list[Block], tree: Tree, chosen: list[bool]) -> list[Block]:
     """All blocks of the smallest container of the ``chosen`` ones and their title.
 
     An ``article`` or ``main`` element around them is taken whole.  Otherwise a
@@ -223,19 +290,20 @@ def article_blocks(found: list[Block], tags: dict[int, str], chosen: list[bool])
     def links_only(b: Block) -> bool:
         return b.linked >= len(b.text) and b.tag not in HEADINGS
 
-    places = [b.nodes for b, yes in zip(found, chosen) if yes]
-    holder = _shared(min(places), max(places), tags)
-    marked = [i for kind in ("article", "main") for i, node in enumerate(holder) if tags[node] == kind]
+    places = [b.node for b, yes in zip(found, chosen) if yes]
+    holder = tree.container(min(places), max(places))
+    around = tree.around(holder)[::-1]
+    marked = [n for kind in ("article", "main") for n in around if tree.tags[n] == kind]
     if marked:
-        holder = holder[:marked[0] + 1]
-    while holder and tags[holder[-1]] not in ("html", "body"):
-        depth = len(holder)
-        inside = [i for i, b in enumerate(found) if b.nodes[depth - 1:depth] == holder[-1:]]
+        holder = marked[0]
+    while holder and tree.tags[holder] not in ("html", "body"):
+        within = tree.within(holder)
+        inside = [i for i, b in enumerate(found) if b.node in within]
         top = min((found[i].tag for i in inside if found[i].tag in HEADINGS), default="h7")
         title = next((i for i in range(inside[0] - 1, -1, -1) if found[i].tag in HEADINGS and found[i].tag < top), None)
         if marked or title is None or any(b.tag == "li" and links_only(b) for b in found[title:inside[0]]):
             return [found[i] for i in inside]
-        holder = _shared(holder, found[title].nodes, tags)
+        holder = tree.container(*sorted((holder, found[title].node)))
     text = [i for i, (b, yes) in enumerate(zip(found, chosen)) if yes or not links_only(b)]
     return found[text[0]:None if found[text[-1]].tag in HEADINGS else text[-1] + 1]
 
@@ -243,11 +311,11 @@ def article_blocks(found: list[Block], tags: dict[int, str], chosen: list[bool])
 def main_text(page: str | None, threshold: float = 0.2) -> str:
     """The article's blocks, joined by an empty line.  A null page, one without
     text or one that is all furniture gives the empty text."""
-    found, tags = blocks(page or "")
+    found, tree = blocks(page or "")
     if not found:
         return ""
     scores = content_scores(found)
-    return "\n\n".join(b.text for b in article_blocks(found, tags, (scores >= threshold * scores.max()).tolist()))
+    return "\n\n".join(b.text for b in article_blocks(found, tree, (scores >= threshold * scores.max()).tolist()))
 
 
 def extract_main_text(df: DataFrame, html_col: str = "html", text_col: str = "text", threshold: float = 0.2) -> DataFrame:

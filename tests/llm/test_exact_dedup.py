@@ -39,3 +39,14 @@ def test_one_large_group_spreads_over_tasks(spark):
 
 def test_empty_table(no_documents):
     assert equal_text_groups(no_documents).collect() == [] and without_copies(no_documents).collect() == []
+
+
+def test_no_text_is_lost_when_exchanges_are_not_reused(spark):
+    """Rows enough that splitters differ from one sample to the next."""
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id doc_id", "concat(pmod(hash(id), 50000), ' text ', pmod(hash(id), 7)) text")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        texts = rows.select("text").distinct().count()
+        assert equal_text_groups(rows).where("kept").count() == texts == without_copies(rows).select("text").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from recordsync.llm.html_extract import extract_main_text, main_text
 
 BODY = "<p>First  part, with a &lt;tag&gt; and more words to read.<br>Next line.<p>Second part, it is <b>bold</b>; and long enough too.</p>"
@@ -61,6 +63,27 @@ def test_long_comments_and_hidden_words():
     assert main_text(page) == f"{TEXT}\n\nSee here."
 
 
+def test_unseen_names_of_comments_and_notices():
+    """Class names made up so that no list holds them whole."""
+    for name in ("post-comments", "comments-list", "user_comments_box", "cookie-notice-bar", "gdpr-strip", "newsletter-box-2"):
+        assert main_text(f"<body><div class='{name}'><p>{BODY * 2}</div><article>{BODY * 2}</article>") == f"{TEXT}\n\n{TEXT}"
+        assert main_text(f"<body><article>{BODY * 2}</article><div><div class='x {name}'>{BODY * 2}</div></div>") == f"{TEXT}\n\n{TEXT}"
+    for name in ("no-comments", "has-notice", "comments-open", "cookie-page"):
+        assert main_text(f"<body class='{name}'><div class='{name}'><article>{BODY}<div class='cookie-recipes'>{BODY}</div></article></div>") == f"{TEXT}\n\n{TEXT}"
+        assert main_text(f"<body><div class='{name}'><h1>Title</h1>{BODY}</div>") == f"Title\n\n{TEXT}"
+
+
+def test_buttons():
+    page = f"<article>{BODY}<p>Press <button type=button>OK</button> now.<p><button>Yes</button> means yes.</p><div><button>Share</button> <button>Like</button></div></article>"
+    assert main_text(page) == f"{TEXT}\n\nPress OK now.\n\nYes means yes."
+
+
+def test_unclosed_tags_cost_no_more_than_others():
+    start = time.process_time()
+    assert main_text("<div>word, " * 20_000 + "</p></i></b></x>" * 20_000).count("word,") == 20_000
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<p>", "<nav>a</nav>", "plain < text", "<script>x")] == ["", "", "", "", "plain < text", ""]
     assert main_text("<div>" * 3000 + "deep, text." + "</div>" * 3000) == "deep, text."
