@@ -250,11 +250,12 @@ def spelling_groups(counts: DataFrame, times: int = 10, part_words: int = PART_W
 
     An empty table gives an empty result; other columns are ignored.
     """
+    counts = stored(counts.select("word", "n"), "counts")
     pairs = stored(near_pairs(counts, part_words), "near")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("b_n").alias("a_n"), F.col("a").alias("b"), F.col("a_n").alias("b_n")))
     best = both.groupBy(F.col("a").alias("word")).agg(F.count(F.lit(1)).alias("n_near"),
                                                       F.min(F.struct((-F.col("b_n")).alias("less"), F.col("b").alias("word"))).alias("best"))
-    found = counts.select("word", "n").join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
+    found = counts.join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
     has_form = F.col("form_n") >= times * F.col("n")
     found = stored(found.select("word", F.when(has_form, F.col("best.word")).alias("form"), "n",
                                 F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(has_form, F.col("form_n")).alias("form_n")), "forms")
