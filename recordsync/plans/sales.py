@@ -352,6 +352,25 @@ def sales_customer_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_retention(read_sales(spark, root))
 
 
+def customer_master(docs: DataFrame) -> DataFrame:
+    """One record per customer: each field's latest value that isn't NULL.
+
+    Every field is one aggregate, summed up in part before the shuffle, so an account
+    with very many sales costs a row for each task.
+    """
+    known = docs.select(tidy("customer.email").alias("customer_email"), "saleDate", "_id", "customer").where("customer_email is not null")
+    latest = [F.max(F.when(F.col(f"customer.{f}").isNotNull(), F.struct("saleDate", "_id", F.col(f"customer.{f}").alias("value"))))["value"].alias(f)
+              for f in ("name", "segment", "age", "satisfaction")]
+    return known.groupBy("customer_email").agg(*latest)
+
+
+def sales_customer_master_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write one trusted record per customer as a collection, read back."""
+    target = fresh_location(spark, "customers")
+    write_overwrite(customer_master(read_sales(spark, root)), target)
+    return spark.read.parquet(target)
+
+
 # --------------------------------------------------------------------------- reference SQL
 #
 # Plain SQL statements of what each job returns, over the tables as views
@@ -475,3 +494,9 @@ cohorts AS (SELECT email, min(month) AS cohort_month FROM bought GROUP BY email)
 SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM cohorts x WHERE x.cohort_month = c.cohort_month) AS share
 FROM bought JOIN cohorts c USING (email) GROUP BY cohort_month, date_diff('month', cohort_month, month)"""
+
+SALES_CUSTOMER_MASTER_SQL = f"""
+WITH d AS (SELECT lower(trim(customer.email)) AS customer_email, _id, saleDate, customer FROM sale_documents WHERE customer.email IS NOT NULL)
+SELECT customer_email, {", ".join(f"""
+    first(customer.{f} ORDER BY saleDate DESC NULLS LAST, _id DESC) FILTER (customer.{f} IS NOT NULL) AS {f}""" for f in ("name", "segment", "age", "satisfaction"))}
+FROM d GROUP BY customer_email"""
