@@ -119,10 +119,16 @@ def pack(pieces: DataFrame, most: int, most_documents: int | None = None, most_c
             .mapInPandas(packed, f"{schema}, sequence_id long, offset long"))
 
 
-def packed_documents(df: DataFrame, tokenizer: str | None = None, end_id: int = 0, most: int = 2048) -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
-    shares = max(1, df.count() // PIECES_PER_SHARE)
-    return pack(token_pieces(df, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id, most), most, shares=shares)
+def packed_documents(df: DataFrame, tokenizer: str | None = None, end_id: int = 0, most: int = 2048, text_col: str = "text") -> DataFrame:
+    """Every piece of every document with its place in a sequence.
+
+    A null or empty text is a piece with the end id alone; an empty table gives an
+    empty result.  Shares are sized by the most pieces that the texts can have: no
+    text has more tokens than bytes.
+    """
+    pieces = 1 + F.floor(F.coalesce(F.octet_length(text_col), F.lit(0)) / most)
+    shares = max(1, (df.agg(F.sum(pieces)).first()[0] or 0) // PIECES_PER_SHARE)
+    return pack(token_pieces(df, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id, most, text_col=text_col), most, shares=shares)
 
 
 def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -64,8 +64,12 @@ def repeated_spans(rows: DataFrame, window: int) -> DataFrame:
     found = stored(rows.mapInArrow(_edges(window), "doc long, mark long, first int, last int, node long, path long"), "edges")
 
     def shared(df: DataFrame, *key: str) -> DataFrame:
-        """Keys of ``df`` that several documents have, with the smallest one."""
-        return df.groupBy(*key).agg(F.min("doc").alias("origin"), F.max("doc").alias("_most")).where("origin < _most").drop("_most")
+        """Keys of ``df`` that several documents have, with the smallest one.
+
+        They are stored, so that a join reads both sides as they are: Spark can then
+        split the rows of a key that a large share of all documents has."""
+        several = df.groupBy(*key).agg(F.min("doc").alias("origin"), F.max("doc").alias("_most")).where("origin < _most")
+        return stored(several.select(*key, "origin"), "shared-keys")
 
     found = stored(found.join(shared(found, "node").select("node"), "node"), "shared-edges")
     found = stored(found.join(shared(found, "node", "path"), ["node", "path"], "left").select(

@@ -161,7 +161,7 @@ def sliding_min(x: np.ndarray, w: int) -> np.ndarray:
     return np.minimum(right[:n], left[w - 1:w - 1 + n])
 
 
-_PLACE_BITS = 26
+_PLACE_BITS, _RUNS_AT_ONCE = 26, 1 << 25
 
 
 def anchors(code: np.ndarray, fits: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,13 +174,15 @@ def anchors(code: np.ndarray, fits: np.ndarray, n: int, k: int) -> tuple[np.ndar
     """
     if len(code) < n:
         return (np.empty(0, np.int64),) * 3
-    if len(code) >> _PLACE_BITS:
-        raise ValueError(f"a text of {len(code)} items is too long")
     low = np.uint64((1 << _PLACE_BITS) - 1)
-    short = windows(code, k)
-    anchor = sliding_min((short & ~low) | np.arange(len(short), dtype=np.uint64), n - k + 1) & low
+    short, found = windows(code, k), []
+    for at in range(0, len(code) - n + 1, _RUNS_AT_ONCE):  # places count from here, so that they fit beside a fingerprint
+        part = short[at:at + _RUNS_AT_ONCE + n - k]
+        least = sliding_min((part & ~low) | np.arange(len(part), dtype=np.uint64), n - k + 1) & low
+        found.append(least.astype(np.int64) + at)
+    anchor = np.concatenate(found)
     start = np.flatnonzero(fits[:len(anchor)])
-    anchor = anchor[start].astype(np.int64)
+    anchor = anchor[start]
     ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))
     begin, end = np.append(0, ends + 1)[:len(start)], np.append(ends, len(start) - 1)[:len(start)]
     return anchor[begin], start[begin], start[end]

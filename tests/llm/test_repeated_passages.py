@@ -1,5 +1,8 @@
 """Repeated passages against a comparison of all windows."""
 
+import numpy as np
+
+from recordsync.llm import text
 from recordsync.llm.repeated_passages import without_repeated_passages
 
 
@@ -32,3 +35,13 @@ def test_matches_comparison_of_all_windows(odd_documents):
 
 def test_empty_table(no_documents):
     assert without_repeated_passages(no_documents).collect() == []
+
+
+def test_texts_longer_than_one_block_of_runs(monkeypatch):
+    """Anchors must not depend on how a long text is cut."""
+    code = text.mixed(np.arange(5000, dtype=np.uint64) % np.uint64(700))
+    fits = np.arange(5000) % 997 < 900
+    whole = text.anchors(code, fits, 50, 8)
+    for runs in (1, 64, 999, 4951):
+        monkeypatch.setattr(text, "_RUNS_AT_ONCE", runs)
+        assert all((a == b).all() for a, b in zip(whole, text.anchors(code, fits, 50, 8)))

@@ -126,3 +126,15 @@ def test_best_fit_keeps_every_limit():
         assert own.sum() <= 100 and len(own) <= 3 and (own ** 2).sum() <= 5000
     with pytest.raises(ValueError):
         packing.best_fit(lengths, (50, 3, 5000))
+
+
+def test_few_documents_of_many_pieces_fill_several_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_SHARE", 20)
+    docs = spark.createDataFrame([(i, "word, " * 3000 * i) for i in range(5)] + [(9, None)], "doc_id long, text string")
+    rows = packing.packed_documents(docs, most=64).collect()
+    assert len({r.sequence_id >> 33 for r in rows}) > 5
+    used = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + r.length
+    assert max(used.values()) <= 64 and {r.doc_id for r in rows} == {0, 1, 2, 3, 4, 9}
