@@ -49,9 +49,21 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents below ``root``."""
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents below ``root``.
+
+    The result says where in which sequence each piece of a document lies.  What each
+    stage kept is written below ``folder`` under the stage's name, with dashes for
+    blanks: the texts that the pieces refer to are those of ``benchmark-passages``.
+    Without ``folder``, the stages lie in new folders of the shared working folder.
+    """
     docs = corpus_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        name = name.replace(" ", "-")
+        kept = stage(spark, docs, root)
+        if folder is None:
+            docs = stored(kept, name)
+        else:
+            kept.write.parquet(f"{folder.rstrip('/')}/{name}")
+            docs = spark.read.schema(kept.schema).parquet(f"{folder.rstrip('/')}/{name}")
     return docs
