@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordsync.llm.tables import corpus_table
+from recordsync.llm.tables import corpus_table, stored
 from recordsync.llm.tokens import encoder, tokenizer_file
 from recordsync.session import fresh_location
 
@@ -162,28 +162,33 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, wid
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of the files below ``path``: ``doc_id``, ``start`` (ids of
-    all documents before it), ``n_tokens`` and ``tokens`` (32-bit ids, packed)."""
+    """Each document of the files below ``path``: ``doc_id``, ``place`` (of its file
+    in the order of all files), ``start`` (ids before it in that file), ``n_tokens``
+    and ``tokens`` (32-bit ids, packed)."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, content in zip(*batch.columns):
+            for content in batch.column(0):
                 file = TokenFile(content.as_buffer())
                 ends = file.ends.values().astype(np.int64)
                 starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
                 data = file.tokens.astype("<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.doc_ids, pa.int64()), pa.array(starts + before.as_py()), pa.array(ends - starts),
-                     pa.Array.from_buffers(pa.large_binary(), len(ends), [
+                    [pa.array(file.doc_ids, pa.int64()), pa.array(np.full(len(ends), file.place, np.int64)), pa.array(starts),
+                     pa.array(ends - starts), pa.Array.from_buffers(pa.large_binary(), len(ends), [
                          None, pa.py_buffer(np.append(0, ends) * 4), pa.py_buffer(data)]).cast(pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "tokens"])
+                    names=["doc_id", "place", "start", "n_tokens", "tokens"])
 
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    field = lambda at, n: F.conv(F.hex(F.substring("content", at, n)), 16, 10).cast("long")
-    # One row a file: how many ids the files before it hold.
-    before = (files.select("path", field(17, 8).alias("n"), field(25, 8).alias("place"))
-              .select("path", (F.sum("n").over(Window.orderBy("place")) - F.col("n")).alias("before")))
-    return (files.select("path", "content").join(before, "path").select("before", "content")
-            .mapInArrow(documents, "doc_id long, start long, n_tokens long, tokens binary"))
+    return files.select("content").mapInArrow(documents, "doc_id long, place long, start long, n_tokens long, tokens binary")
+
+
+def with_total_starts(df: DataFrame) -> DataFrame:
+    """Documents of token files with ``start`` counted from the first id of the first
+    file.  ``df`` is read twice, so store it, and without ``tokens`` if they are not
+    needed: its rows meet one row a file, which says how many ids come before."""
+    before = (df.groupBy("place").agg(F.sum("n_tokens").alias("n"))
+              .select("place", (F.sum("n").over(Window.orderBy("place")) - F.col("n")).alias("before")))
+    return df.join(before, "place").withColumn("start", F.col("start") + F.col("before")).drop("place", "before")
 
 
 def with_crc32(df: DataFrame) -> DataFrame:
@@ -196,4 +201,4 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_location(spark, "token-files")
     write_token_files(corpus_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"),
                       end_id=2, width=2)
-    return with_crc32(read_token_files(spark, path))
+    return with_total_starts(stored(with_crc32(read_token_files(spark, path)), "token-bounds"))

@@ -79,7 +79,8 @@ def test_token_files_round_trip(spark, odd_documents, no_documents):
     for width, size in ((2, 3000), (4, 1 << 20)):
         path = fresh_location(spark, "token-files-test")
         token_files.write_token_files(odd_documents, path, name, end_id=2, width=width, ids_per_file=size)
-        found = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+        read = token_files.read_token_files(spark, path)
+        found = sorted(token_files.with_total_starts(read).collect(), key=lambda r: r.start)
         want = defaultdict(list)
         for r in odd_documents.collect():
             want[r.doc_id].append(whole.encode(r.text or "", add_special_tokens=False).ids + [2])
@@ -94,7 +95,7 @@ def test_token_files_round_trip(spark, odd_documents, no_documents):
         assert ids == sorted(ids, key=lambda x: (x is None, x))
     path = fresh_location(spark, "token-files-test")
     token_files.write_token_files(no_documents, path, name, end_id=2)
-    assert token_files.read_token_files(spark, path).collect() == []
+    assert token_files.with_total_starts(token_files.read_token_files(spark, path)).collect() == []
 
 
 def test_packing(odd_documents, no_documents):
