@@ -170,28 +170,50 @@ def _compare(percent: int, n: int):
     return compare
 
 
-def _block_links(rows: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int, n: int) -> DataFrame:
-    """Links (a, b) that connect the similar sets of each block.
-
-    A block of more than ``BLOCK`` sets is dealt into parts, and each two parts
-    meet in a task of their own, so that no task holds more than two parts.
-    """
-    sizes = pairs.groupBy(F.col("a").alias("block")).agg(F.ceil(F.count(F.lit(1)) / (BLOCK / 2)).cast("int").alias("parts"))
-    sizes = sizes.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
-    members = pairs.select(F.col("a").alias("block"), F.col("b").alias("mark")).join(sizes, "block").unionByName(
-        sizes.withColumn("mark", F.col("block")))
-    part, other = F.pmod(F.xxhash64("mark"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    places = members.select("mark", "block", part.alias("i"), other.alias("j")).select(
-        "mark", F.struct("block", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).alias("place"))
+def _compared(rows: DataFrame, profiles: DataFrame, places: DataFrame, percent: int, n: int) -> DataFrame:
+    """Links (a, b) between the similar sets that meet at a place (block, i, j)."""
     # One row stands for all with the same set.
     source = profiles.groupBy("mark").agg(F.min(F.struct("doc", "copy")).alias("row"))
-    wanted = places.groupBy("mark").agg(F.collect_list("place").alias("places")).join(source, "mark").select(
+    wanted = places.groupBy("mark").agg(F.collect_list(F.struct("block", "i", "j")).alias("places")).join(source, "mark").select(
         "mark", "row.doc", "row.copy", "places")
     texts = rows.join(wanted, ["doc", "copy"]).select(F.explode("places").alias("place"), "mark", "text")
     return (texts.select("place.block", "place.i", "place.j", "mark", "text").repartition("block", "i", "j")
             .sortWithinPartitions("block", "i", "j", "mark").mapInArrow(_compare(percent, n), "a long, b long"))
 
 
+def _block_links(rows: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int, n: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each block.
+
+    A block of more than ``BLOCK`` sets is dealt into parts, and its first set goes
+    to each.  What a part links with the first set is connected, as near copies
+    mostly are, and is not compared again with its like.  Only the sets left open
+    then meet the other parts, two parts in a task.
+    """
+    half = BLOCK / 2
+    sizes = pairs.groupBy(F.col("a").alias("block")).agg(F.ceil(F.count(F.lit(1)) / half).cast("int").alias("parts"))
+    sizes = sizes.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
+    members = pairs.select(F.col("b").alias("mark"), F.col("a").alias("block")).join(sizes, "block")
+    part = lambda parts: F.pmod(F.xxhash64("mark"), parts).cast("int")
+    places = members.select("mark", "block", part(F.col("parts")).alias("i")).unionByName(
+        sizes.select(F.col("block").alias("mark"), "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("i")))
+    links = stored(_compared(rows, profiles, places.withColumn("j", F.col("i")), percent, n), "links")
+
+    settled = links.select(F.col("a").alias("mark"), F.col("b").alias("block")).distinct().withColumn("settled", F.lit(True))
+    large = members.where("parts > 1").join(settled, ["mark", "block"], "left").select(
+        "mark", "block", F.col("settled").isNull().alias("open"))
+    large = stored(large, "large-blocks")
+    counts = large.groupBy("block").agg(F.ceil(F.count_if("open") / half).cast("int").alias("n_open"),
+                                        F.ceil(F.count_if(~F.col("open")) / half).cast("int").alias("n_settled")).where("n_open > 0")
+    # Parts of open sets come first; each meets all parts, the others only those.
+    own = F.when(F.col("open"), part(F.col("n_open"))).otherwise(F.col("n_open") + part(F.greatest("n_settled", F.lit(1))))
+    last = F.col("n_open") - 1 + F.when(F.col("open"), F.col("n_settled")).otherwise(0)
+    left = large.join(counts, "block").select("mark", "block", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"),
+                                              (F.col("n_open") + F.col("n_settled")).alias("parts"))
+    left = stored(left.where("own != other or parts = 1").select(
+        "mark", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "open-places")
+    return links if left.isEmpty() else links.unionByName(_compared(rows, profiles, left, percent, n))
+
+
 def similar_groups(df: DataFrame, percent: int = 75, n: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row its id, ``n_shingles`` (the size of its set of word
     ``n``-grams) and ``component_id``, the smallest id it is linked with, directly
