@@ -35,6 +35,9 @@ from recordsync.session import fresh_location
 HEADER = struct.Struct(">4sIIIQQq")
 _CODED = struct.Struct("<QQB")
 _STRIDE = 64
+#: A worker also holds a whole file, so it remembers fewer pieces than it otherwise
+#: would; a dict doubles its room at 699,051.
+FREQUENT_PIECES = 690_000
 
 
 class EliasFano:
@@ -137,7 +140,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, wid
     """
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = struct.pack("<I", end_id)
-        with encoder(tokenizer) as held:
+        with encoder(tokenizer, most=FREQUENT_PIECES) as held:
             encode = held.encode
             place = TaskContext.get().partitionId() << 32
             ids: list[int | None] = []

@@ -90,8 +90,8 @@ def _release() -> None:
 
 
 @contextmanager
-def encoder(path: str, idle_seconds: float = 5) -> Iterator[Encoder]:
-    """This worker's encoder for a vocabulary file.
+def encoder(path: str, idle_seconds: float = 5, **options: int) -> Iterator[Encoder]:
+    """This worker's encoder for a vocabulary file, made with ``options`` if there is none.
 
     Workers serve many tasks, one after the other, and keep it between them.
     After ``idle_seconds`` without a task that needs it, its memory is free for
@@ -100,7 +100,7 @@ def encoder(path: str, idle_seconds: float = 5) -> Iterator[Encoder]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     while _releases:
         _releases.pop().cancel()
-    held = _encoders.get(path) or _encoders.setdefault(path, Encoder(path))
+    held = _encoders.get(path) or _encoders.setdefault(path, Encoder(path, **options))
     try:
         yield held
     finally:
