@@ -13,6 +13,7 @@ stream and the running query is returned.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -65,7 +66,7 @@ def stream_customers_at(spark: SparkSession, source: str, sink: str, checkpoint:
     return append_to(sales_customers_at(spark, docs), sink, checkpoint, trigger)
 
 
-# --------------------------------------------------------------------------- store-day summary table
+# --------------------------------------------------------------------------- summary tables
 
 @dataclass
 class SummaryTable:
@@ -109,29 +110,77 @@ class SummaryTable:
             spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
 
 
+@dataclass
+class PeriodSummary:
+    """A catalog table of store-day totals in partitions by period of sale.
+
+    A refresh reads and rewrites only the periods that its documents were sold
+    in, so its cost follows the arrivals and not the history.  Each changed
+    period is written to a new folder, and its partition is then pointed there:
+    readers see a period before or after the change, never half-written.
+    Earlier folders are kept.
+
+    ``pattern`` is the date pattern that names a period: months suit very many
+    stores, years (``yyyy``) keep the table of a few stores in fewer files.
+    """
+
+    name: str
+    base: str
+    pattern: str = "yyyy-MM"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The store-day totals as they stand."""
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name).drop("batch", "period")
+
+    def written(self, spark: SparkSession, periods: list[str]) -> dict[str, int]:
+        """The batch that last wrote each of ``periods``; those not stored are left out."""
+        stored = spark.table(self.name).where(F.col("period").isin(periods))
+        return {row[0]: row[1] for row in stored.groupBy("period").agg(F.max("batch")).collect()}
+
+    def add(self, spark: SparkSession, arrived: DataFrame, batch_id: int) -> None:
+        """Add the store-day totals of a batch, once however often it is applied.
+
+        Totals without a day are kept in the period ``none``.  Only the names
+        of the periods reach the driver.
+        """
+        arrived = arrived.withColumns({"batch": F.lit(batch_id).cast("long"),
+                                       "period": F.coalesce(F.date_format("sale_day", self.pattern), F.lit("none"))})
+        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in arrived.schema)
+        base = self.base.rstrip("/")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+                  f"PARTITIONED BY (period) LOCATION '{base}/table'")
+        arrived.persist()
+        try:
+            periods = [row[0] for row in arrived.select("period").distinct().collect()]
+            written = self.written(spark, periods)
+            # After a stop, some periods may hold this batch already.
+            periods = sorted(p for p in periods if written.get(p, -1) < batch_id)
+            if not periods:
+                return
+            touched = F.col("period").isin(periods)
+            rows = merge_summaries(spark.table(self.name).where(touched), arrived.where(touched))
+            folder = f"{base}/batch-{batch_id}-{uuid.uuid4().hex}"
+            rows.repartition("period").write.partitionBy("period").parquet(folder)
+        finally:
+            arrived.unpersist()
+        places = {p: f"PARTITION (period = '{p}')" for p in periods}
+        added = " ".join(f"{places[p]} LOCATION '{folder}/period={p}'" for p in periods if p not in written)
+        if added:
+            spark.sql(f"ALTER TABLE {self.name} ADD {added}")
+        for p in written.keys() & places.keys():
+            spark.sql(f"ALTER TABLE {self.name} {places[p]} SET LOCATION '{folder}/period={p}'")
+        spark.catalog.refreshTable(self.name)
+
+
 def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Add new store-day counts to stored ones (NULL store or day are groups)."""
-    o = old.select(*[F.col(k).alias(f"_o_{k}") for k in SUMMARY_KEYS],
-                   F.col("sales").alias("_o_sales"), F.col("lines").alias("_o_lines"),
-                   F.col("revenue").alias("_o_revenue"))
-    cond = None
-    for k in SUMMARY_KEYS:
-        c = new[k].eqNullSafe(o[f"_o_{k}"])
-        cond = c if cond is None else cond & c
-    joined = new.join(o, cond, "full_outer")
-    zero = F.lit(0)
-    revenue = F.when(F.col("revenue").isNull(), F.col("_o_revenue")) \
-        .when(F.col("_o_revenue").isNull(), F.col("revenue")) \
-        .otherwise(F.col("revenue") + F.col("_o_revenue"))
-    stored = F.col("_o_sales").isNotNull()
-    return joined.select(
-        *[F.when(stored, F.col(f"_o_{k}")).otherwise(F.col(k)).alias(k) for k in SUMMARY_KEYS],
-        (F.coalesce("sales", zero) + F.coalesce("_o_sales", zero)).alias("sales"),
-        (F.coalesce("lines", zero) + F.coalesce("_o_lines", zero)).alias("lines"),
-        revenue.cast("decimal(33,2)").alias("revenue"))
-
-
-def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTable, checkpoint: str,
+    """Add new store-day totals to stored ones (NULL store or day are groups)."""
+    counts = old.unionByName(new).groupBy("period", *SUMMARY_KEYS)
+    return counts.agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"),
+                      F.sum("revenue").cast("decimal(33,2)").alias("revenue"), F.max("batch").alias("batch")).select(new.columns)
+
+
+def refresh_store_day_summary(spark: SparkSession, source: str, table: PeriodSummary, checkpoint: str,
                               files_per_batch: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery | None:
     """Bring the store-day revenue table up to date with arrived documents.
@@ -140,22 +189,14 @@ def refresh_store_day_summary(spark: SparkSession, source: str, table: SummaryTa
     a document arriving twice counts once; documents are counted on their own
     sale day however late they arrive (there is no watermark, nothing is
     dropped).  Per-sale totals are computed inside each document before the
-    de-duplication, so the stream state and shuffles carry narrow rows.  Each
-    batch's summary is added to the stored one and published as a new
-    version.
+    de-duplication, so the stream state and shuffles carry narrow rows.  A
+    batch that was published before a stop is read again, which brings the
+    stream's state up to it, and changes nothing.
     """
     totals = per_sale_totals(document_stream(spark, source, files_per_batch)).dropDuplicates(["_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.applied_batch(batch.sparkSession):
-            # Published before the last stop.  Reading it still brings the
-            # stream's state up to this batch, which the next one starts from.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        delta = store_day_revenue(batch)
-        if table.exists(batch.sparkSession):
-            delta = merge_summaries(table.read(batch.sparkSession), delta)
-        table.publish(batch.sparkSession, delta, batch_id)
+        table.add(batch.sparkSession, store_day_revenue(batch), batch_id)
 
     return _run(totals.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), trigger)
 
