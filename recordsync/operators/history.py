@@ -108,3 +108,9 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     recorded = _recorded(path)
     last = [recorded[max(recorded)]] if recorded else []
     return _versions(spark, list(recorded.values()), schema, "closed").unionByName(_versions(spark, last, schema, "open"))
+
+
+def versions_at(history: DataFrame, at: str) -> DataFrame:
+    """The version of every key that held at the time ``at``, a text in the form of
+    ``valid_from``.  A version that ends at that very time no longer holds."""
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))

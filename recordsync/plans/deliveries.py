@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.operators.history import extend_history, read_history, version_schema
+from recordsync.functions.columns import run_text
+from recordsync.operators.history import extend_history, read_history, version_schema, versions_at
 from recordsync.plans.employee import (
     DEFAULT_RUN_AT,
     EMPLOYEE_CURRENT_SQL,
@@ -76,13 +77,25 @@ def employee_history(spark: SparkSession, path: str) -> DataFrame:
     return read_history(spark, path, EMPLOYEE_VERSION)
 
 
-def employee_history_job(spark: SparkSession, root: str) -> DataFrame:
-    """Record the stored collection and two syncs in a new history, read back."""
+def record_syncs(spark: SparkSession, root: str) -> str:
+    """Record the stored collection and the syncs of both deliveries in a new history."""
     path = fresh_location(spark, "employee-history")
     first, second = sync_twice(spark, root)
     for collection, run_at in ((Collection(snapshot_path(root)), None), (first, DEFAULT_RUN_AT), (second, NEXT_RUN_AT)):
         extend_employee_history(spark, path, collection, run_at)
-    return employee_history(spark, path)
+    return path
+
+
+def employee_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history that two syncs leave, read back."""
+    return employee_history(spark, record_syncs(spark, root))
+
+
+def employee_history_at_job(spark: SparkSession, root: str) -> DataFrame:
+    """The employee records as they were after the first of two syncs, for audits of
+    reports made then: read from the history, since the collection has moved on."""
+    history = employee_history(spark, record_syncs(spark, root))
+    return versions_at(history, run_text(DEFAULT_RUN_AT)).select(VERSIONED_COLUMNS)
 
 
 # --------------------------------------------------------------------------- differences
@@ -173,6 +186,8 @@ SELECT partyId, CAST(row_number() OVER w AS INTEGER) AS version, {_RECORD_SQL},
        updatedDate AS valid_from, lead(updatedDate) OVER w AS valid_to
 FROM marked WHERE begins WINDOW w AS (PARTITION BY partyId ORDER BY stage)"""
 
+EMPLOYEE_HISTORY_AT_SQL = f"SELECT partyId, {_RECORD_SQL} FROM ({EMPLOYEE_SYNC_SQL}) r1"
+
 HEADCOUNT_BRIDGE_SQL = f"""
 WITH b AS (SELECT partyId, segment FROM ({EMPLOYEE_CURRENT_SQL}) x),
      a AS (SELECT partyId, segment FROM ({_NEXT_CURRENT_SQL}) y),

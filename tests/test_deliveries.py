@@ -12,7 +12,7 @@ import shutil
 import pytest
 
 from recordsync.__main__ import main
-from recordsync.operators.history import extend_history, read_history, version_schema
+from recordsync.operators.history import extend_history, read_history, version_schema, versions_at
 from recordsync.plans import deliveries, employee
 from recordsync.plans.employee import Collection
 from recordsync.session import fresh_table_name
@@ -46,6 +46,12 @@ def test_history_of_changes_returns_and_new_keys(spark, workdir):
         extend_history(path, start, "k", ["v", "w"], datetime.datetime(2027, 1, 20))
 
 
+def test_versions_at_a_time(spark):
+    history = spark.createDataFrame([("a", 1, "t0", "t2"), ("a", 2, "t2", None), ("b", 1, "t1", None)], "k string, version int, valid_from string, valid_to string")
+    for at, want in {"s": [], "t0": [("a", 1)], "t1": [("a", 1), ("b", 1)], "t2": [("a", 2), ("b", 1)]}.items():
+        assert sorted(tuple(r)[:2] for r in versions_at(history, at).collect()) == want
+
+
 def test_unfinished_history_runs_are_repeated(spark, workdir):
     path = os.path.join(workdir, "history")
     first, second = state(spark, ("a", "x", 1, "t1")), state(spark, ("a", "y", 1, "t2"))

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from recordsync.plans import employee, reporting, sales
+from recordsync.plans import employee, hr_lookups, reporting, sales
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -93,3 +93,11 @@ def test_bucketed_sources_join_without_a_shuffle(spark, root, plan_text):
         assert same.isEmpty()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_only_short_literal_lookups_are_broadcast(spark, plan_text):
+    codes = spark.range(3).selectExpr("cast(id as string) as code_in")
+    for size, broadcast in ((hr_lookups.BROADCAST_ROWS, True), (hr_lookups.BROADCAST_ROWS + 1, False)):
+        joined = hr_lookups.inline_lookup(codes, [(str(i), "x") for i in range(size)], "code string, kind string", "code_in", "code")
+        assert ("strategy=broadcast" in plan_text(joined)) == broadcast
+        assert joined.count() == 3
