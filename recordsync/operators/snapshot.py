@@ -8,12 +8,16 @@ stopped run is simply run again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Names of the data files that Spark writes: a number, then the id of the write.
+SPARK_FILE = re.compile(r"part-\d{5,}-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 def assert_key(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:
     """Fail the query if a key is NULL or repeated; rows pass unchanged.
@@ -50,15 +54,25 @@ def located(path: str):
 def ensure_complete(path: str) -> None:
     """Refuse a folder whose last write did not finish.
 
-    A failed or running overwrite leaves an empty or partial folder without the
-    marker that Spark's committer writes last; taken as the previous version,
-    it would lose the history of every missing record.
+    A failed or running overwrite by Spark leaves an empty or partial folder without
+    the marker that its committer writes last; taken as the previous version, it would
+    lose the history of every missing record.  Other programs write no marker: a folder
+    that holds only their files is complete unless a write is still under way.
     """
     system, full = located(path)
     if not system.exists(full):
         raise FileNotFoundError(f"PATH_NOT_FOUND: no snapshot at {path!r}")
-    marker = SparkSession.active()._jvm.org.apache.hadoop.fs.Path(full, "_SUCCESS")
-    if system.getFileStatus(full).isDirectory() and not system.exists(marker):
+
+    def holds(name: str) -> bool:
+        return system.exists(SparkSession.active()._jvm.org.apache.hadoop.fs.Path(full, name))
+
+    if not system.getFileStatus(full).isDirectory() or holds("_SUCCESS"):
+        return
+    names, files = [], system.listFiles(full, True)
+    while files.hasNext():
+        names.append(files.next().getPath().getName())
+    data = [name for name in names if not name.startswith(("_", "."))]
+    if not data or holds("_temporary") or any(SPARK_FILE.match(name) for name in data):
         raise ValueError(f"the snapshot at {path!r} was not written to its end")
 
 

@@ -41,6 +41,33 @@ def test_unfinished_snapshots_are_refused(spark, root, stored, workdir):
     assert not os.path.exists(target)
 
 
+@pytest.fixture
+def plain_files(root, workdir):
+    """The tables, with the stored collection as a folder that Spark did not write."""
+    tables = os.path.join(workdir, "tables")
+    os.makedirs(os.path.join(tables, "employee_snapshot.parquet"))
+    for name in os.listdir(root):
+        if name != "employee_snapshot.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(tables, name))
+    shutil.copyfile(os.path.join(root, "employee_snapshot.parquet"), os.path.join(tables, "employee_snapshot.parquet", "part-000-0.parquet"))
+    return tables
+
+
+@pytest.mark.parametrize("job", [
+    employee.earliest_hires_top5_job,
+])
+def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
+    def rows(tables):
+        return sorted(map(repr, job(spark, tables).collect()))
+    assert rows(plain_files) == rows(root) != []
+
+
+def test_plain_files_beside_a_running_write_are_refused(spark, root, plain_files, workdir):
+    os.mkdir(os.path.join(plain_files, "employee_snapshot.parquet", "_temporary"))
+    with pytest.raises(ValueError, match="not written to its end"):
+        employee.sync_employees(spark, root, os.path.join(workdir, "v2"), employee.snapshot_path(plain_files), RUN_AT)
+
+
 def test_every_spelling_of_the_previous_location_is_refused(spark, root, stored):
     before = spark.read.parquet(stored).count()
     for target in (os.path.relpath(stored), f"file://{stored}", f"{stored}/next", f"{stored}/../v1", os.path.dirname(stored)):
