@@ -56,6 +56,7 @@ def plain_files(root, workdir):
 @pytest.mark.parametrize("job", [
     employee.earliest_hires_top5_job,
     employee.employee_changed_fields_job,
+    employee.employee_change_feed_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
