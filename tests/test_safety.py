@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordsync.operators.relations import lookup_scalar
 from recordsync.operators.snapshot import assert_key, ensure_separate
-from recordsync.plans import employee, recommend, sales
+from recordsync.plans import deliveries, employee, recommend, sales
 from recordsync.sinks.writers import write_upsert
 
 RUN_AT = datetime.datetime(2027, 1, 5)
@@ -57,6 +57,7 @@ def plain_files(root, workdir):
     employee.earliest_hires_top5_job,
     employee.employee_changed_fields_job,
     employee.employee_change_feed_job,
+    deliveries.employee_history_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
