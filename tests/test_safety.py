@@ -58,6 +58,7 @@ def plain_files(root, workdir):
     employee.employee_changed_fields_job,
     employee.employee_change_feed_job,
     deliveries.employee_history_job,
+    deliveries.employee_history_at_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
