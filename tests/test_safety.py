@@ -61,6 +61,7 @@ def plain_files(root, workdir):
     deliveries.employee_history_at_job,
     employee.employee_joiners_job,
     employee.employee_leavers_job,
+    employee.employee_refresh_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
