@@ -64,6 +64,7 @@ def plain_files(root, workdir):
     employee.employee_refresh_job,
     deliveries.employee_sync_second_run_job,
     employee.employee_sync_job,
+    employee.employee_sync_summary_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
