@@ -65,6 +65,7 @@ def plain_files(root, workdir):
     deliveries.employee_sync_second_run_job,
     employee.employee_sync_job,
     employee.employee_sync_summary_job,
+    employee.employee_upsert_job,
 ])
 def test_collections_of_plain_files_are_read(spark, root, plain_files, job):
     def rows(tables):
