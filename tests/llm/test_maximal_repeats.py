@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from recordsync.llm import maximal_repeats
 from recordsync.llm.maximal_repeats import lcp_intervals, without_repeated_strings
 from tests.llm.conftest import prose
@@ -54,6 +56,27 @@ def test_passage_with_different_text_around_it(spark, monkeypatch):
     assert sorted(found, key=str) == expected(table.collect(), 400)
 
 
+def test_rows_of_a_frequent_key_are_dealt_out(spark, monkeypatch):
+    """No task joins all rows of an anchor that much of the corpus has."""
+    monkeypatch.setattr(maximal_repeats, "SHARE", 100)
+    rows = spark.range(3000).selectExpr("id as doc", "id as mark", "0 as first", "if(id < 2000, -1, id div 2) as node")
+    counts = rows.where("node < 1400").groupBy("node").agg(F.count("*").alias("n"))
+    dealt = maximal_repeats._dealt(rows, counts, "node").groupBy("node", "part").count()
+    assert dealt.agg(F.max("count")).first()[0] < 200
+    found = maximal_repeats._of_keys(rows, counts, "node")
+    assert sorted(found.select("doc", "node").collect()) == sorted(rows.where("node < 1400").select("doc", "node").collect())
+
+
+def test_frequent_anchors_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(maximal_repeats, "SHARE", 3)
+    rng = random.Random(8)
+    passage, line = prose(rng, 150), prose(rng, 12)
+    texts = [f"{prose(rng, 60)} {passage} {prose(rng, 60)} {line * (i % 3 * 8)}" for i in range(30)]
+    table = spark.createDataFrame(list(enumerate(texts + texts[:9])), "doc_id long, text string").repartition(4)
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.content)) for r in without_repeated_strings(table).collect()]
+    assert sorted(found, key=str) == expected(table.collect(), 400)
+
+
 def test_intervals_hold_all_common_prefixes():
     rng = random.Random(2)
     for _ in range(200):
