@@ -189,11 +189,13 @@ def refresh_store_day_summary(spark: SparkSession, source: str, table: PeriodSum
     a document arriving twice counts once; documents are counted on their own
     sale day however late they arrive (there is no watermark, nothing is
     dropped).  Per-sale totals are computed inside each document before the
-    de-duplication, so the stream state and shuffles carry narrow rows.  A
-    batch that was published before a stop is read again, which brings the
+    de-duplication, so the stream state and shuffles carry narrow rows: only
+    what the summary needs, which Spark does not prune across ``foreachBatch``.
+    A batch that was published before a stop is read again, which brings the
     stream's state up to it, and changes nothing.
     """
-    totals = per_sale_totals(document_stream(spark, source, files_per_batch)).dropDuplicates(["_id"])
+    sales = per_sale_totals(document_stream(spark, source, files_per_batch))
+    totals = sales.select("_id", "storeLocation", F.to_date("saleDate").alias("saleDate"), "lines", "sale_total").dropDuplicates(["_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(batch.sparkSession, store_day_revenue(batch), batch_id)

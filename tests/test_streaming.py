@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordsync.plans import sales
 from recordsync.session import fresh_table_name
 from recordsync.sources.schemas import SALE_DOCUMENT
+from recordsync.streaming import sales_stream
 from recordsync.streaming.sales_stream import (
     PeriodSummary,
     refresh_store_day_summary,
@@ -119,3 +120,19 @@ def test_a_refresh_restarted_after_publishing_keeps_its_totals(spark, data_dir,
     _land(later, landing)
     refresh_store_day_summary(spark, landing, table, checkpoint)
     assert _rows(table.read(spark)) == _rows(sales.daily_store_revenue(docs))
+
+
+def test_only_summary_columns_are_deduplicated(spark, workdir, monkeypatch):
+    # Made up: a sale twice in one batch, once more in the next, and sales without a store, a date, lines or an id.
+    paper, buyer = ("paper", None, Decimal("1.50"), 2), (None, "buyer@example.com", None, None, None)
+    noon = datetime.datetime(2024, 2, 29, 12)
+    rows = {"1": ("1", noon, " Rome", buyer, [paper], None, None, None), "2": ("2", noon, "rome", buyer, None, None, None, None),
+            "3": ("3", None, None, None, None, None, None, None), None: (None, noon, None, buyer, [paper, paper], None, None, None)}
+    landing, seen = os.path.join(workdir, "landing"), []
+    table = PeriodSummary(fresh_table_name("odd_case"), os.path.join(workdir, "summary"))
+    monkeypatch.setattr(sales_stream, "store_day_revenue", lambda batch: seen.append(batch.columns) or sales.store_day_revenue(batch))
+    for ids in (["1", "1", "2", None], ["1", "3", None]):
+        spark.createDataFrame([rows[i] for i in ids], SALE_DOCUMENT).write.mode("append").parquet(landing)
+        refresh_store_day_summary(spark, landing, table, os.path.join(workdir, "cp"))
+    assert seen == [["_id", "storeLocation", "saleDate", "lines", "sale_total"]] * 2
+    assert _rows(table.read(spark)) == _rows(sales.daily_store_revenue(spark.createDataFrame(list(rows.values()), SALE_DOCUMENT)))
