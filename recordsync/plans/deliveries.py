hr_delivery_differences: match rows by checksums instead of shuffling them whole

Symptom: comparing two deliveries wrote over six times as much shuffle as the tables hold.
Evidence: over ten times the tables of sf0.1 (0.05 GB) it wrote 296 MB. Of that, 228 MB were whole rows, sent to be joined with the list of changed workers even if nothing in them had changed. That list grows with the data, so it can't be broadcast.
Fix: each table is read once, and each row is sent as its key and two 64-bit checksums over all columns. Rows left without a partner are counted per worker. This replaces the column-by-column comparison of the changed workers' rows: different rows of one worker now pass as equal if both checksums agree, about once in 2^128 pairs. Until now one 64-bit sum per worker decided who had changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 202 s, shuffle 3.04 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 120 -> 118 MB; at 6 GB of input CPU 1312 -> 532 s, shuffle 17.97 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.75 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 415 -> 386 MB; with hot keys, at 1 GB of input CPU 586 -> 236 s, shuffle 4.33 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 419 -> 134 MB.

@@ -130,22 +130,16 @@ def row_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``, how many rows of each side have no equal partner on the
     other: ``removed`` and ``added``.  Copies count; rows without a key form a group.
 
-    A first pass sums a checksum of the rows of each key and compares these narrow
-    sums.  Only rows of keys that differ are then shuffled and compared in full.
+    Rows are matched by two 64-bit checksums over all columns: different rows of one
+    key pass as equal only if both agree, about once in 2**128 pairs.  Only checksums
+    and keys are shuffled, so the shuffle does not grow with the width of the rows.
     """
     columns = sorted(before.columns)
-
-    def sums(df: DataFrame, name: str) -> DataFrame:
-        check = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
-        halves = [F.sum(x) for x in (F.shiftright(check, 32).cast("long"), check.bitwiseAND(F.lit(0xFFFFFFFF)))]
-        return df.groupBy(F.col(key).alias("_key")).agg(F.struct(F.count(F.lit(1)), *halves).alias(name))
-
-    old, new = sums(before, "old"), sums(after, "new").withColumnRenamed("_key", "_other")
-    changed = (old.join(new, F.col("_key").eqNullSafe(F.col("_other")), "full_outer")
-               .where(~F.col("old").eqNullSafe(F.col("new"))).select(F.when(F.col("old").isNull(), F.col("_other")).otherwise(F.col("_key")).alias("_key")))
     both = before.select(*columns, F.lit(1).alias("_side")).unionByName(after.select(*columns, F.lit(-1).alias("_side")))
-    rows = both.join(changed, both[key].eqNullSafe(changed["_key"]), "left_semi")
-    surplus = rows.groupBy(*columns).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
+    # The checksum skips NULLs, so it also covers where they stand.
+    content = [*columns, *[F.col(c).isNull() for c in columns]]
+    rows = both.select(key, F.xxhash64(*content).alias("_check"), F.xxhash64(F.lit(1), *content).alias("_second_check"), "_side")
+    surplus = rows.groupBy(key, "_check", "_second_check").agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
     return surplus.groupBy(key).agg(F.sum(F.greatest("_surplus", F.lit(0))).alias("removed"), F.sum(F.greatest(-F.col("_surplus"), F.lit(0))).alias("added"))
 
 

@@ -135,6 +135,14 @@ def test_row_differences_count_copies(spark):
     assert {(k, b, a) for k, a, b in found} == {tuple(r) for r in deliveries.row_differences(after, before, "k").collect()}
 
 
+def test_row_differences_of_odd_values(spark):
+    """A NULL in another column differs; zeros of either sign, NaNs, column order and wider numbers don't."""
+    nan, empty = float("nan"), (None,) * 4
+    before = spark.createDataFrame([(1, "a", None, 0.0), (2, "", None, nan), (3, "a", None, 1.0), empty], "k int, v string, u string, w double")
+    after = spark.createDataFrame([(-0.0, None, "a", 1), (nan, None, "", 2), (1.0, "a", None, 3), empty, empty], "w double, u string, v string, k long")
+    assert {tuple(r) for r in deliveries.row_differences(before, after, "k").collect()} == {(3, 1, 1), (None, 0, 1)}
+
+
 def test_headcount_bridge_adds_up(spark):
     before = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None), ("d", "y"), ("e", None)], "partyId string, segment string")
     after = spark.createDataFrame([("a", "x"), ("b", None), ("c", "x"), ("e", None), ("f", "z")], "partyId string, segment string")

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from recordsync.plans import employee, hr_lookups, reporting, sales
+from recordsync.plans import deliveries, employee, hr_lookups, reporting, sales
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -59,6 +59,12 @@ def test_summaries_aggregate_map_side(spark, root, plan_text):
     assert "partial_" in text
 
 
+def test_delivery_differences_read_each_table_once_and_join_nothing(spark, root, plan_text):
+    physical = plan_text(deliveries.hr_delivery_differences_job(spark, root)).split("== Physical Plan ==")[1]
+    assert physical.count("FileScan") == 4
+    assert "Join" not in physical
+
+
 def test_refresh_reads_two_snapshot_fields(spark, root, plan_text):
     text = plan_text(employee.read_created_dates(spark, employee.snapshot_path(root)))
     physical = text.split("== Physical Plan ==")[1]
