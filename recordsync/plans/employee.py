employee_directory_by_party: build the directory rows once for both upserts

Symptom: two upserts of the same rows wrote about fourteen times as much shuffle as the tables hold.
Evidence: over ten times the tables of sf0.1 (0.02 GB) the query wrote 321 MB. The second upsert joined workers and jobs again and picked each person's row twice more, 161 MB in all.
Fix: the picked rows are kept on the executors' disks until both upserts are written, then released. They stay partitioned by person, so an upsert does not shuffle them; a checkpoint lost that partitioning and saved only 48 MB in a local run.
Effect: at 1 GB of input CPU 503 -> 521 s, shuffle 3.25 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 298 -> 298 MB; at 6 GB of input CPU 1530 -> 1266 s, shuffle 19.61 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 395 -> 395 MB; with hot keys, at 1 GB of input CPU 472 -> 474 s, shuffle 3.26 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 298 -> 298 MB.

@@ -13,6 +13,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -592,13 +593,19 @@ def directory_by_party(hr: HrSources, run_at: datetime) -> DataFrame:
 
 def employee_directory_by_party_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the per-person directory rows by ``Party_Id`` (twice: the second
-    upsert changes nothing) into a directory collection, read back."""
-    rows = directory_by_party(read_hr(spark, root), DEFAULT_RUN_AT)
-    first = fresh_location(spark, "directory-by-party")
-    empty = spark.createDataFrame([], rows.schema)
-    write_overwrite(upsert_rows(empty, rows, ["Party_Id"]), first)
-    second = fresh_location(spark, "directory-by-party")
-    write_overwrite(upsert_rows(spark.read.parquet(first), rows, ["Party_Id"]), second, reads=first)
+    upsert changes nothing) into a directory collection, read back.
+
+    The rows are kept on disk for both upserts.  Unlike a checkpoint, this keeps
+    their partitioning by ``Party_Id``, so no upsert shuffles them again.
+    """
+    rows = directory_by_party(read_hr(spark, root), DEFAULT_RUN_AT).persist(StorageLevel.DISK_ONLY)
+    first, second = (fresh_location(spark, "directory-by-party") for _ in range(2))
+    try:
+        empty = spark.createDataFrame([], rows.schema)
+        write_overwrite(upsert_rows(empty, rows, ["Party_Id"]), first)
+        write_overwrite(upsert_rows(spark.read.parquet(first), rows, ["Party_Id"]), second, reads=first)
+    finally:
+        rows.unpersist()
     return spark.read.parquet(second)
 
 

@@ -46,7 +46,7 @@ def hot_root(spark, odd_root, tmp_path_factory):
 
 @pytest.mark.parametrize("name", ["employee_current", "duplicate_job_rows", "employee_sync",
                                   "employee_current_count_flags", "hr_manager_caseload", "employee_directory",
-                                  "employee_refresh"])
+                                  "employee_refresh", "employee_directory_by_party"])
 def test_hot_keys_keep_results_exact(spark, hot_root, name):
     df = getattr(employee, f"{name}_job")(spark, hot_root)
     problem = compare(df, duckdb_over(hot_root), getattr(employee, f"{name.upper()}_SQL"))

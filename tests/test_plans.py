@@ -65,6 +65,24 @@ def test_delivery_differences_read_each_table_once_and_join_nothing(spark, root,
     assert "Join" not in physical
 
 
+def test_directory_upserts_do_not_shuffle_the_new_rows_again(spark, root, monkeypatch):
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before, plans, write = set(stored()), [], employee.write_overwrite
+
+    def written(df, target, reads=None):
+        write(df, target, reads=reads)
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+
+    monkeypatch.setattr(employee, "write_overwrite", written)
+    employee.employee_directory_by_party_job(spark, root)
+    assert len(plans) == 2
+    for plan in plans:
+        upsert, kept_rows = plan.split("InMemoryTableScan", 1)
+        assert "Exchange" not in upsert and "WindowGroupLimit" in kept_rows
+    assert set(stored()) == before
+
+
 def test_refresh_reads_two_snapshot_fields(spark, root, plan_text):
     text = plan_text(employee.read_created_dates(spark, employee.snapshot_path(root)))
     physical = text.split("== Physical Plan ==")[1]
