hr_delivery_differences: match rows only after the shuffle

Symptom: tasks that scan job rows held an entry in memory for every row before sending it.
Evidence: over 100 times sf0.1 (8.9 million rows in four tables) these tasks peaked at 302 MB. Rows seldom repeat within a task, so adding them up there saved nothing.
Fix: rows are dealt out by worker and checksums first and counted then. Exact copies of one row meet in one task, but as narrow rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 202 s, shuffle 3.04 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 120 -> 118 MB; at 6 GB of input CPU 1312 -> 532 s, shuffle 17.97 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.75 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 415 -> 386 MB; with hot keys, at 1 GB of input CPU 586 -> 236 s, shuffle 4.33 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 419 -> 134 MB.

@@ -139,7 +139,9 @@ def row_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     # The checksum skips NULLs, so it also covers where they stand.
     content = [*columns, *[F.col(c).isNull() for c in columns]]
     rows = both.select(key, F.xxhash64(*content).alias("_check"), F.xxhash64(F.lit(1), *content).alias("_second_check"), "_side")
-    surplus = rows.groupBy(key, "_check", "_second_check").agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
+    # Few rows repeat within a task: aggregating them before the shuffle would only fill its memory.
+    match = [key, "_check", "_second_check"]
+    surplus = rows.repartition(*match).groupBy(*match).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
     return surplus.groupBy(key).agg(F.sum(F.greatest("_surplus", F.lit(0))).alias("removed"), F.sum(F.greatest(-F.col("_surplus"), F.lit(0))).alias("added"))
 
 

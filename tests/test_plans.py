@@ -63,6 +63,7 @@ def test_delivery_differences_read_each_table_once_and_join_nothing(spark, root,
     physical = plan_text(deliveries.hr_delivery_differences_job(spark, root)).split("== Physical Plan ==")[1]
     assert physical.count("FileScan") == 4
     assert "Join" not in physical
+    assert "Aggregate" not in physical.split("FileScan")[0].rsplit("Exchange", 1)[1]  # scans hold no rows in memory
 
 
 def test_directory_upserts_do_not_shuffle_the_new_rows_again(spark, root, monkeypatch):
